@@ -70,6 +70,10 @@ COMPANY_NAME_KEYS = f"""SELECT firm_id, company_name,
        replace(lower(company_name), ' ', '') AS loose_key
 FROM ({COMPANY_ALIASES}) a"""
 
+EPOCH_MILLIS_TO_UTC = """SELECT row_no, epoch_us(received_at) // 1000 AS ms,
+       strftime(make_timestamp((epoch_us(received_at) // 1000) * 1000), '%Y-%m-%d %H:%M:%S') AS utc_text
+FROM contact_rows"""
+
 LATEST_JOB = "SELECT source_id, job_name FROM job_runs ORDER BY source_id DESC LIMIT 1"
 
 REGISTER_JOB = """SELECT job_name, arg_min(source_id, (opened_at, source_id)) AS source_id
@@ -201,6 +205,7 @@ def oracle_statements() -> dict[str, str]:
         "company_aliases": COMPANY_ALIASES,
         "company_name_keys": COMPANY_NAME_KEYS,
         "latest_job": LATEST_JOB,
+        "epoch_millis_to_utc": EPOCH_MILLIS_TO_UTC,
         "register_job": REGISTER_JOB,
         "latest_reply_per_phone": LATEST_REPLY_PER_PHONE,
         "parse_line_attributes": PARSE_LINE_ATTRIBUTES,

@@ -28,6 +28,8 @@ from lineproof.operators.company import company_verdicts
 from lineproof.plans import recovery
 from lineproof.plans import verify as V
 from lineproof.session import new_work_dir
+from lineproof.sources import stores as ST
+from lineproof.sources import uploads as U
 from lineproof.tables import Tables
 
 
@@ -404,7 +406,75 @@ def retry_failed_lookups(spark, folder):
     return recovery.retry_failed_lookups(spark, _inputs(spark, folder), cutoff, new_work_dir(spark, "retry"))
 
 
-def epoch_millis_to_utc(df: DataFrame, ms_col: str = "ms") -> DataFrame:
-    """Add ``utc_text``: epoch milliseconds as UTC ``yyyy-MM-dd HH:mm:ss``."""
-    return df.withColumn("utc_text", millis_to_utc_text(F.col(ms_col)))
+def epoch_millis_to_utc(spark, folder):
+    """Arrival times of the contact rows as epoch milliseconds and as UTC text."""
+    from lineproof.functions.labels import timestamp_to_millis
+    rows = _t(spark, folder).contacts.select("row_no", timestamp_to_millis(F.col("received_at")).alias("ms"))
+    return rows.withColumn("utc_text", millis_to_utc_text(F.col("ms")))
+
+
+# --- job registry, uploaded files and stored tables -------------------------
+
+def register_job(spark, folder):
+    """Register every job name in opened_at order; a reused name keeps its first id.
+
+    The registry is written twice from the same jobs: the second pass finds
+    every name registered and appends nothing.
+    """
+    jobs = _t(spark, folder).jobs
+    path = f"{new_work_dir(spark, 'registry')}/registry"
+    registry = ST.register_jobs(spark, jobs, path, None)
+    return ST.register_jobs(spark, jobs, path, registry).select("job_name", "source_id")
+
+
+def read_contacts_csv(spark, folder):
+    """Kept data lines of the uploaded files, fields in header order; rejects quarantined."""
+    t = _t(spark, folder)
+    kept, quarantine = U.parse_lines(t.upload_lines, t.jobs)
+    V.store(quarantine, f"{new_work_dir(spark, 'quarantine')}/quarantine")
+    return kept.select("source_id", "line_no", "fields")
+
+
+def map_contact_columns(spark, folder):
+    """The four mapped columns of every kept uploaded line."""
+    t = _t(spark, folder)
+    return U.map_contact_columns(t.upload_lines, t.jobs)
+
+
+def verify_uploaded_files(spark, folder):
+    """The whole verification over the uploaded files, keyed by (source_id, line_no)."""
+    t = _t(spark, folder)
+    run = V.run_stored(spark, V.Inputs.from_tables(t).with_contacts(U.uploaded_contacts(t.upload_lines, t.jobs)),
+                       new_work_dir(spark, "uploads"))
+    res = run.results
+    return res.select("source_id", U.upload_line_no(F.col("row_no")).alias("line_no"),
+                      *[c for c in res.columns if c not in ("row_no", "source_id")])
+
+
+def export_stage_csv(spark, folder):
+    """Export the staged, screened, pending, analysis and result sets as headed CSV; read the staged one back."""
+    out = new_work_dir(spark, "export")
+    run = V.build(_inputs(spark, folder))
+    staged = V.store(run.staged, f"{out}/stored/staged")
+    pending, screened = S.split_by_status(staged)
+    sets = {"staged": staged, "screened": screened, "pending": pending,
+            "analysis": run.analysis, "results": run.results}
+    for name, df in sets.items():
+        ST.export_csv(df, f"{out}/csv/{name}")
+    return ST.read_csv_export(spark, f"{out}/csv/staged", staged.columns)
+
+
+def append_stage_table(spark, folder):
+    """Write each job's staged rows into an empty stored table, job by job, then rewrite the last job.
+
+    Rewriting a job replaces its partition, so the stored table ends with each
+    staged row once.
+    """
+    out = new_work_dir(spark, "append")
+    staged = V.store(_staged(spark, folder), f"{out}/staged")
+    job_ids = ST.job_ids(staged)
+    table = f"{out}/stage_table"
+    for job in job_ids + job_ids[-1:]:
+        ST.replace_job_partitions(staged.where(F.col("source_id") == F.lit(job)), table)
+    return spark.read.parquet(table).select(*S.STAGED_COLUMNS)
 

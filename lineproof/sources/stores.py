@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV dialect of exports: RFC 4180 quoting (a quote inside a value is doubled),
-# NULL as an empty field, the empty string as "".
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+# NULL as an empty field, the empty string as "", surrounding spaces kept.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def replace_job_partitions(rows: DataFrame, path: str) -> None:
@@ -31,6 +32,11 @@ def append_jobs_one_at_a_time(spark: SparkSession, staged: DataFrame, path: str,
     return spark.read.parquet(path)
 
 
+def job_ids(stored: DataFrame) -> list[int]:
+    """Ids of the jobs in a stored table, ascending (one value per job)."""
+    return [r.source_id for r in stored.select("source_id").distinct().orderBy("source_id").collect()]
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV files (values with commas, quotes or line breaks quoted)."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 MAPPED_FIELDS = {"company_field": "co_id", "id_field": "original_id",
                  "name_field": "full_name", "phone_field": "line"}
 
-# One CSV field: a wholly quoted field (doubled quotes inside) or unquoted text.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field: a wholly quoted field (doubled quotes inside, ending at a comma
+# or the end of the line) or unquoted text.
+_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def split_csv_line(text: Column) -> Column:
@@ -105,3 +106,11 @@ def upload_row_no(source_id: Column, line_no: Column) -> Column:
 
 def upload_line_no(row_no: Column) -> Column:
     return F.pmod(row_no, F.lit(1 << LINE_BITS)).cast("int")
+
+
+def uploaded_contacts(lines: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Mapped uploaded rows in the contact-row layout, keyed by ``upload_row_no``."""
+    mapped = map_contact_columns(lines, jobs)
+    return mapped.select(upload_row_no(F.col("source_id"), F.col("line_no")).alias("row_no"), "source_id",
+                         "co_id", "original_id", "full_name", "line",
+                         F.lit(None).cast("timestamp").alias("received_at"))
