@@ -57,12 +57,15 @@ def line_counts(phoned: DataFrame) -> DataFrame:
             .groupBy("source_id", "line").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def screened_keys(phoned: DataFrame, jobs: DataFrame | None, blocked: DataFrame | None) -> DataFrame:
+def screened_keys(phoned: DataFrame, jobs: DataFrame | None, blocked: DataFrame | None,
+                  counts: DataFrame | None = None) -> DataFrame:
     """``(source_id, line, screen_status, blacklisted, duplicate)`` for every line key of a job.
 
     ``jobs=None`` or ``blocked=None`` means the blocklist never applies.
+    ``counts`` (``source_id, line, rows``) replaces the counts of ``phoned``
+    when the rows of a key are not all at hand (incremental runs).
     """
-    keys = line_counts(phoned).withColumn("phone_key", P.number_key(F.col("line")))
+    keys = (line_counts(phoned) if counts is None else counts).withColumn("phone_key", P.number_key(F.col("line")))
     if blocked is not None:
         listed = distinct_blacklist(blocked).withColumn("_listed", F.lit(True))
         keys = keys.join(listed, keys.phone_key == listed.number_key, "left").drop("number_key")
@@ -82,15 +85,23 @@ def screened_keys(phoned: DataFrame, jobs: DataFrame | None, blocked: DataFrame
 
 
 def stage_contacts(contacts: DataFrame, dial_plan: DataFrame, jobs: DataFrame | None = None,
-                   blocked: DataFrame | None = None) -> DataFrame:
+                   blocked: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Standardised and screened contact rows (``STAGED_COLUMNS``).
 
     Each job is screened in its own ``job_runs.mode``; pass ``blocked=None``
-    for a health check, where the blocklist never applies.
+    for a health check, where the blocklist never applies. ``counts`` gives
+    the rows per ``(source_id, line)`` over all rows of the job when
+    ``contacts`` holds only some of them.
     """
     phoned = canonical_phones(contacts.select("row_no", "source_id", "co_id", "original_id",
                                               "full_name", "line"), dial_plan)
-    flagged = screened_keys(phoned, jobs, blocked).where(F.col("screen_status").isNotNull())
+    return stage_phoned(phoned, jobs, blocked, counts)
+
+
+def stage_phoned(phoned: DataFrame, jobs: DataFrame | None, blocked: DataFrame | None,
+                 counts: DataFrame | None = None) -> DataFrame:
+    """Stage rows whose phones are already canonical (``line``, ``phone_status``)."""
+    flagged = screened_keys(phoned, jobs, blocked, counts).where(F.col("screen_status").isNotNull())
     staged = (standardize_names(phoned)
               .join(flagged.select("source_id", "line", "screen_status"), ["source_id", "line"], "left")
               .withColumn("line_status", F.coalesce(F.col("screen_status"), F.col("phone_status")).cast("int")))

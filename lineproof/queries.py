@@ -26,6 +26,7 @@ from lineproof.operators.company import company_aliases as _aliases
 from lineproof.operators.company import company_name_keys as _name_keys
 from lineproof.operators.company import company_verdicts
 from lineproof.plans import recovery
+from lineproof.plans.incremental import IncrementalVerifier, late_flag
 from lineproof.plans import verify as V
 from lineproof.session import new_work_dir
 from lineproof.sources import stores as ST
@@ -478,3 +479,20 @@ def append_stage_table(spark, folder):
         ST.replace_job_partitions(staged.where(F.col("source_id") == F.lit(job)), table)
     return spark.read.parquet(table).select(*S.STAGED_COLUMNS)
 
+
+
+def incremental_verify_late_rows(spark, folder):
+    """Verify each job at its cutoff (opened_at plus one day), then merge the rows that came later.
+
+    Late rows revise only the rows of their own jobs that share a line with
+    them; the stored staged table, error ledger and results end equal to a
+    full run over every row.
+    """
+    t = _t(spark, folder)
+    rows = late_flag(t.contacts, t.jobs)
+    engine = IncrementalVerifier(spark, _inputs(spark, folder), new_work_dir(spark, "late"))
+    engine.process(rows.where(~F.col("late")), 0)
+    engine.process(rows.where(F.col("late")), 1)
+    engine.compact("staged", S.STAGED_COLUMNS)
+    engine.compact("errors", ["row_no", "source_id", "login_id", "error"])
+    return engine.compact("results", RS.RESULT_COLUMNS)

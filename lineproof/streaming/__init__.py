@@ -1 +1 @@
-"""Structured Streaming versions of the staging and reply-ingest jobs."""
+"""Structured Streaming front ends of the verification jobs."""
