@@ -1,0 +1,73 @@
+"""A verification run that can be stopped at any point and started again.
+
+The run is a fixed sequence of steps, each reading the stored output of the
+steps before it and writing one stored table. After a step's table is
+committed, the step is recorded in a progress table. A restart skips the
+recorded steps and recomputes the others with an overwrite, so a step that
+was stopped during its write is replaced rather than appended to, and every
+stored table ends with each row exactly once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from lineproof.operators import enrich as E
+from lineproof.operators import matching as M
+from lineproof.operators import replies as R
+from lineproof.operators import results as RS
+from lineproof.operators import staging as S
+from lineproof.plans import verify as V
+from lineproof.session import path_exists
+
+STEPS = ("staged", "screened", "replies", "errors", "enriched", "analysis", "results")
+_PROGRESS_SCHEMA = T.StructType([T.StructField("step", T.StringType()),
+                                 T.StructField("finished_at", T.TimestampType())])
+
+
+def completed_steps(spark: SparkSession, out_dir: str) -> set[str]:
+    """Steps recorded as finished in the progress table of ``out_dir`` (at most ``len(STEPS)`` rows)."""
+    path = f"{out_dir}/_progress"
+    if not path_exists(spark, path):
+        return set()
+    return {r.step for r in spark.read.schema(_PROGRESS_SCHEMA).parquet(path).select("step").collect()}
+
+
+def _record(spark: SparkSession, out_dir: str, step: str) -> None:
+    row = [(step, datetime.now(timezone.utc).replace(tzinfo=None))]
+    spark.createDataFrame(row, _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_dir}/_progress")
+
+
+def run_resumable(spark: SparkSession, inp: V.Inputs, out_dir: str,
+                  on_step: Callable[[str], None] | None = None) -> V.Outputs:
+    """Run or resume the verification of ``inp`` below ``out_dir``.
+
+    ``on_step`` is called with each step's name after it is recorded, for
+    progress reporting.
+    """
+    done = completed_steps(spark, out_dir)
+    partitioned = {"replies": None}
+
+    def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        planned = build()
+        if name not in done:
+            V.store(planned, path, partitioned.get(name, "source_id"), dynamic=False)
+            _record(spark, out_dir, name)
+            if on_step:
+                on_step(name)
+        return spark.read.parquet(path).select(*planned.columns)
+
+    staged = step("staged", lambda: S.stage_contacts(inp.contacts, inp.dial_plan, inp.jobs, inp.blocked))
+    pending, _ = S.split_by_status(staged)
+    screened = step("screened", lambda: S.split_by_status(staged)[1])
+    chosen = step("replies", lambda: R.latest_reply_per_phone(inp.replies))
+    errors = step("errors", lambda: E.error_ledger(pending, chosen, inp.jobs))
+    enriched = step("enriched", lambda: E.enrich(pending, chosen, inp.jobs))
+    analysis = step("analysis", lambda: V.analysis_rows(M.match_cascade(enriched, inp.firms, inp.aliases)))
+    results = step("results", lambda: RS.finalize_results(analysis, inp.statuses))
+    return V.Outputs(staged, pending, screened, chosen, errors, enriched, analysis, results)

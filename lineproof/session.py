@@ -57,6 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (checked from the driver)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's stored tables, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/lineproof/{purpose}-{uuid.uuid4().hex[:12]}"
