@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 MAPPED_FIELDS = {"company_field": "co_id", "id_field": "original_id",
                  "name_field": "full_name", "phone_field": "line"}
 
-# One CSV field: a wholly quoted field (doubled quotes inside, ending at a comma
-# or the end of the line) or unquoted text.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One CSV field, starting at the line start or after a comma: a wholly quoted
+# field (doubled quotes inside, ending at a comma or the line end) or unquoted
+# text. The separator is asserted, not consumed, so empty fields are kept.
+_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def split_csv_line(text: Column) -> Column:
@@ -38,7 +39,8 @@ def unquote(field: Column) -> Column:
 
 
 def _values(text: Column) -> Column:
-    return F.transform(split_csv_line(text), lambda f: F.when(f != "", unquote(f)))
+    """Field values of a line; an empty value, quoted or not, is NULL."""
+    return F.transform(split_csv_line(text), lambda f: F.when(unquote(f) != "", unquote(f)))
 
 
 def headers(lines: DataFrame) -> DataFrame:
