@@ -11,6 +11,9 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+_EMPTY_MARK = "\u0000"
+
+
 def replace_job_partitions(rows: DataFrame, path: str) -> None:
     """Write ``rows`` into a table partitioned by ``source_id``, replacing only their jobs.
 
@@ -45,7 +48,12 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an export back with every column as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    # The reader turns a quoted empty field into ``emptyValue`` and then any
+    # value equal to ``nullValue`` (also empty) into NULL, so a quoted empty
+    # field is read as a NUL character first and mapped back to "".
+    raw = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).option("multiLine", "true")
+           .schema(schema).csv(path))
+    return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def registrations(jobs: DataFrame) -> DataFrame:
