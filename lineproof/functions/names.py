@@ -31,8 +31,13 @@ def _squash(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, r"\s+", " "))
 
 
-def name_words(full_name: Column) -> Column:
-    """The kept words of a typed name, as an array (empty when none)."""
+_PARTICLE_ALT = "|".join(PARTICLES)
+# The last word with the particle words directly before it.
+_LAST_WITH_PARTICLES = rf"(?:^| )((?:(?i:{_PARTICLE_ALT}) )*[^ ]+)$"
+
+
+def clean_name(full_name: Column) -> Column:
+    """The kept words of a typed name joined by single spaces (empty when none)."""
     s = _squash(full_name)
     s = _squash(F.regexp_replace(s, r'"[^"]*"|\([^)]*\)', " "))
     parts = F.split(s, ",", 2)
@@ -42,16 +47,22 @@ def name_words(full_name: Column) -> Column:
                  .otherwise(F.concat_ws(" ", tail, head)))
     s = _squash(F.regexp_replace(reordered, ",", " "))
     s = F.regexp_replace(s, _LEADING_TITLES, "")
-    s = _squash(F.regexp_replace(s, _TRAILING_SUFFIXES, ""))
+    return _squash(F.regexp_replace(s, _TRAILING_SUFFIXES, ""))
+
+
+def name_words(full_name: Column) -> Column:
+    """The kept words of a typed name, as an array (empty when none)."""
+    s = clean_name(full_name)
     return F.when(s != "", F.split(s, " ")).otherwise(F.array().cast("array<string>"))
 
 
-def first_last(words: Column) -> tuple[Column, Column]:
-    """First and last name from kept words; the last takes its particles."""
-    n = F.size(words)
-    middle = F.slice(words, 2, F.greatest(n - 2, F.lit(0)))
-    tags = F.array_join(F.transform(middle, lambda w: F.when(F.lower(w).isin(*PARTICLES), "p").otherwise("x")), "")
-    run = F.length(F.regexp_extract(tags, "p*$", 0))
-    first = F.when(n >= 1, F.get(words, 0))
-    last = F.when(n >= 2, F.array_join(F.slice(words, n - run, run + 1), " "))
-    return first, last
+def first_last_of_text(text: Column) -> tuple[Column, Column]:
+    """First and last name from cleaned text (``clean_name``), by two regular expressions.
+
+    The first word is the first name; the last name is the final word with
+    the particles directly before it, never reaching back to the first word.
+    """
+    first = F.regexp_extract(text, r"^([^ ]+)", 1)
+    rest = F.regexp_extract(text, r"^[^ ]+ (.+)$", 1)
+    last = F.regexp_extract(rest, _LAST_WITH_PARTICLES, 1)
+    return F.when(first != "", first), F.when(last != "", last)

@@ -10,8 +10,12 @@ Three tiers, first match wins:
 
 All three are column expressions over one row, so the cascade is a single
 pass (``coalesce`` of the tiers) rather than three passes with anti-joins.
-Phonetic keys come from a dictionary of the distinct names, encoded once
-each and joined back; adaptive execution broadcasts it when it is small.
+Phonetic keys are computed in place by one Arrow-batched UDF stage that
+encodes each distinct name of a batch once and remembers keys across batches
+in each Python worker. Joining a dictionary of distinct names back instead
+would shuffle the wide rows once per name column as soon as the dictionary
+is too large to broadcast; ``phonetic_dictionary`` still builds that table
+for inspection.
 """
 
 from __future__ import annotations
@@ -46,13 +50,8 @@ def phonetic_dictionary(rows: DataFrame) -> DataFrame:
 
 
 def with_phonetic_keys(rows: DataFrame) -> DataFrame:
-    """Add one key column per compared name by joining the dictionary."""
-    dictionary = phonetic_dictionary(rows)
-    out = rows
-    for name_col, key_col in NAME_COLUMNS.items():
-        d = dictionary.select(F.col("name").alias(name_col), F.col("phonetic_key").alias(key_col))
-        out = out.join(d, name_col, "left")
-    return out
+    """Add one key column per compared name (no join, no shuffle)."""
+    return rows.withColumns({key_col: phonetic_key_udf(F.col(name_col)) for name_col, key_col in NAME_COLUMNS.items()})
 
 
 def sim(a: Column, b: Column) -> Column:

@@ -33,10 +33,8 @@ DIAL_PLAN_MAX_ROWS = 100_000
 
 def standardize_names(contacts: DataFrame) -> DataFrame:
     """Add ``first_name`` and ``last_name`` split from ``full_name``."""
-    words = N.name_words(F.col("full_name"))
-    tmp = contacts.withColumn("_words", words)
-    first, last = N.first_last(F.col("_words"))
-    return tmp.withColumn("first_name", first).withColumn("last_name", last).drop("_words")
+    first, last = N.first_last_of_text(N.clean_name(F.col("full_name")))
+    return contacts.withColumns({"first_name": first, "last_name": last})
 
 
 def distinct_blacklist(blocked: DataFrame) -> DataFrame:

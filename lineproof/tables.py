@@ -10,6 +10,23 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables whose rows feed expression-heavy steps (phone and name parsing, JSON
+# flattening) before any shuffle.
+SPREAD_TABLES = ("contact_rows", "phone_replies", "upload_lines")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer splits.
+
+    A large table already scans as many splits as there are cores, and is
+    returned unchanged; a small one stored as a single row group would
+    otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
 TABLE_NAMES = (
     "contact_rows", "job_runs", "upload_lines", "phone_replies", "blocked_numbers",
     "firms", "firm_aliases", "status_names", "dial_prefixes",
@@ -26,7 +43,8 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+            df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+            self._cache[name] = spread(df) if name in SPREAD_TABLES else df
         return self._cache[name]
 
     @property
