@@ -74,6 +74,8 @@ EPOCH_MILLIS_TO_UTC = """SELECT row_no, epoch_us(received_at) // 1000 AS ms,
        strftime(make_timestamp((epoch_us(received_at) // 1000) * 1000), '%Y-%m-%d %H:%M:%S') AS utc_text
 FROM contact_rows"""
 
+READ_DATABASE_TABLE = "SELECT reply_id, phone, http_status, body, fetched_at FROM phone_replies"
+
 LATEST_JOB = "SELECT source_id, job_name FROM job_runs ORDER BY source_id DESC LIMIT 1"
 
 REGISTER_JOB = """SELECT job_name, arg_min(source_id, (opened_at, source_id)) AS source_id
@@ -205,6 +207,7 @@ def oracle_statements() -> dict[str, str]:
         "company_aliases": COMPANY_ALIASES,
         "company_name_keys": COMPANY_NAME_KEYS,
         "latest_job": LATEST_JOB,
+        "read_database_table": READ_DATABASE_TABLE,
         "epoch_millis_to_utc": EPOCH_MILLIS_TO_UTC,
         "register_job": REGISTER_JOB,
         "latest_reply_per_phone": LATEST_REPLY_PER_PHONE,

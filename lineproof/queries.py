@@ -496,3 +496,13 @@ def incremental_verify_late_rows(spark, folder):
     engine.compact("staged", S.STAGED_COLUMNS)
     engine.compact("errors", ["row_no", "source_id", "login_id", "error"])
     return engine.compact("results", RS.RESULT_COLUMNS)
+
+
+def read_database_table(spark, folder):
+    """The stored reply table, saved in the session catalog one reply_id range per file and read back."""
+    from lineproof.sources import database as DB
+    work = new_work_dir(spark, "catalog")
+    name = f"phone_replies_{work.rsplit('-', 1)[-1]}"
+    replies = spark.read.parquet(f"{folder.rstrip('/')}/phone_replies.parquet")
+    DB.store_ranged_table(replies, name, f"{work}/{name}", "reply_id", spark.sparkContext.defaultParallelism)
+    return DB.read_stored_table(spark, name).select("reply_id", "phone", "http_status", "body", "fetched_at")
