@@ -50,7 +50,7 @@ def run_resumable(spark: SparkSession, inp: V.Inputs, out_dir: str,
     progress reporting.
     """
     done = completed_steps(spark, out_dir)
-    partitioned = {"replies": None}
+    partitioned = {"replies": None, "enriched": None, "analysis": None}
 
     def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = f"{out_dir}/{name}"

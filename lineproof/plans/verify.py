@@ -2,10 +2,11 @@
 
 ``build`` returns the lazy outputs of a run (staged, pending, screened,
 chosen replies, error ledger, enriched, analysis, results). ``run_stored``
-executes it step by step, storing every table partitioned by ``source_id``
-in a shared folder and reading each back before the next step, so that a
-lost executor only costs the current step and a job's rows can be replaced
-alone (dynamic partition overwrite).
+executes it step by step, storing every table in a shared folder and reading
+each back before the next step, so that a lost executor only costs the
+current step. The published tables (staged, screened, errors, results) are
+partitioned by ``source_id`` so that a job's rows can be replaced alone
+(dynamic partition overwrite); the intermediate ones are plain tables.
 """
 
 from __future__ import annotations
@@ -78,9 +79,16 @@ def store(df: DataFrame, path: str, partition_by: str | None = "source_id", dyna
     """Write ``df`` as Parquet and read it back.
 
     With ``dynamic`` only the partitions (jobs) present in ``df`` are replaced;
-    otherwise the whole table is.
+    otherwise the whole table is. Before a partitioned write the rows are
+    range-clustered by the partition column (and ``row_no`` when present), so
+    each task writes into few partition folders and a large job is split over
+    several tasks; unclustered rows would make every task write a file into
+    every job's folder.
     """
     spark = df.sparkSession
+    if partition_by:
+        order = [partition_by] + (["row_no"] if "row_no" in df.columns and partition_by != "row_no" else [])
+        df = df.repartitionByRange(*order)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -97,7 +105,7 @@ def run_stored(spark: SparkSession, inp: Inputs, out_dir: str,
     screened = store(screened, f"{out_dir}/screened")
     chosen = store(R.latest_reply_per_phone(inp.replies, reply_cutoff), f"{out_dir}/replies", None)
     errors = store(E.error_ledger(pending, chosen, inp.jobs), f"{out_dir}/errors")
-    enriched = store(E.enrich(pending, chosen, inp.jobs), f"{out_dir}/enriched")
-    analysis = store(analysis_rows(M.match_cascade(enriched, inp.firms, inp.aliases)), f"{out_dir}/analysis")
+    enriched = store(E.enrich(pending, chosen, inp.jobs), f"{out_dir}/enriched", None)
+    analysis = store(analysis_rows(M.match_cascade(enriched, inp.firms, inp.aliases)), f"{out_dir}/analysis", None)
     results = store(RS.finalize_results(analysis, inp.statuses), f"{out_dir}/results")
     return Outputs(staged, pending, screened, chosen, errors, enriched, analysis, results)
