@@ -188,6 +188,23 @@ ENRICH_FROM_RESPONSES = _PENDING_REPLY + (
     + "\nFROM looked WHERE error IS NULL")
 
 
+LOOKUP_PLAN_PER_JOB = _PENDING_REPLY + """, per_key AS (
+    SELECT source_id,
+           CASE WHEN length(regexp_replace(line, '[^0-9]', '', 'g')) = 11
+                     AND starts_with(regexp_replace(line, '[^0-9]', '', 'g'), '1')
+                THEN substr(regexp_replace(line, '[^0-9]', '', 'g'), 2)
+                ELSE regexp_replace(line, '[^0-9]', '', 'g') END AS k,
+           count(*) AS n
+    FROM looked GROUP BY 1, 2
+), usable_keys AS (SELECT DISTINCT phone_key FROM r_keyed WHERE usable AND phone_key <> '')
+SELECT source_id, sum(n) AS pending_rows,
+       count(*) FILTER (WHERE k <> '') AS lookup_keys,
+       count(*) FILTER (WHERE k <> '' AND k IN (SELECT phone_key FROM usable_keys)) AS keys_with_reply,
+       count(*) FILTER (WHERE k <> '' AND k NOT IN (SELECT phone_key FROM usable_keys)) AS keys_to_fetch,
+       count(*) FILTER (WHERE k <> '' AND k NOT IN (SELECT phone_key FROM usable_keys)) / 36000.0 AS fetch_hours
+FROM per_key GROUP BY source_id"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name -> DuckDB statement."""
     return {
@@ -224,4 +241,5 @@ def oracle_statements() -> dict[str, str]:
         "split_by_http_status": SPLIT_BY_HTTP_STATUS,
         "fetch_missing_responses": FETCH_MISSING_RESPONSES,
         "enrich_from_responses": ENRICH_FROM_RESPONSES,
+        "lookup_plan_per_job": LOOKUP_PLAN_PER_JOB,
     }

@@ -506,3 +506,10 @@ def read_database_table(spark, folder):
     replies = spark.read.parquet(f"{folder.rstrip('/')}/phone_replies.parquet")
     DB.store_ranged_table(replies, name, f"{work}/{name}", "reply_id", spark.sparkContext.defaultParallelism)
     return DB.read_stored_table(spark, name).select("reply_id", "phone", "http_status", "body", "fetched_at")
+
+
+def lookup_plan_per_job(spark, folder):
+    """Per job: how many pending numbers need a lookup call, and how long the calls take at 10 per second."""
+    t = _t(spark, folder)
+    pending, _ = S.split_by_status(_staged(spark, folder))
+    return SM.lookup_plan_per_job(pending, t.replies)
