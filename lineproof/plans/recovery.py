@@ -1,10 +1,10 @@
-"""Re-running parts of a verification: retries after new replies, late rows,
-and restarts after a stop.
+"""Retrying failed lookups once more replies are stored.
 
-All three rely on one property of the stored tables: they are partitioned by
-``source_id`` and written with dynamic partition overwrite, so a job's rows
-can be replaced without touching other jobs, and rewriting a job with the
-same inputs gives the same rows (no doubling).
+A run verified with the replies known at a cutoff sends some pending rows to
+the error ledger. When later replies arrive, only those rows are looked up
+and classified again; the recovered rows are appended to the stored results
+and removed from the stored ledger. (Late contact rows and restarts have
+their own plans: ``incremental`` and ``resumable``.)
 """
 
 from __future__ import annotations
