@@ -220,6 +220,17 @@ def _enriched(spark, folder, health_check=False) -> tuple[Tables, DataFrame]:
     return t, E.enrich(pending, chosen, t.jobs)
 
 
+def _stored_enriched(spark, folder, health_check=False) -> tuple[Tables, DataFrame]:
+    """Enriched rows written once and read back.
+
+    The cascade reads them twice (the rows, and their distinct company pairs),
+    so storing them keeps staging, reply choice and JSON parsing from running
+    twice in one plan.
+    """
+    t, enriched = _enriched(spark, folder, health_check)
+    return t, V.store(enriched, f"{new_work_dir(spark, 'enriched')}/enriched", None)
+
+
 def fetch_missing_responses(spark, folder):
     """Keys of pending contacts with no usable stored reply, with their contact counts."""
     t, pending, _ = _pending_and_chosen(spark, folder)
@@ -245,7 +256,7 @@ def enrich_staged_job(spark, folder):
 # --- matching --------------------------------------------------------------
 
 def _prepared(spark, folder):
-    t, enriched = _enriched(spark, folder)
+    t, enriched = _stored_enriched(spark, folder)
     return M.with_tiers(M.prepare(enriched, t.firms, t.aliases))
 
 
@@ -277,7 +288,7 @@ def classify_person(spark, folder):
 
 
 def _verdict_rows(spark, folder):
-    t, enriched = _enriched(spark, folder)
+    t, enriched = _stored_enriched(spark, folder)
     base = M.with_normalized_fields(enriched)
     verdicts = (company_verdicts(base.select("co_id", F.col("n_owner_name").alias("owner_name")), t.firms, t.aliases)
                 .withColumnRenamed("owner_name", "n_owner_name"))
@@ -322,9 +333,9 @@ def combine_tiers(spark, folder):
 
 def match_cascade(spark, folder):
     """Classified rows with scores and status, stored as the analysis table."""
-    t, enriched = _enriched(spark, folder)
+    t, enriched = _stored_enriched(spark, folder)
     analysis = V.analysis_rows(M.match_cascade(enriched, t.firms, t.aliases))
-    stored = V.store(analysis, f"{new_work_dir(spark, 'analysis')}/analysis")
+    stored = V.store(analysis, f"{new_work_dir(spark, 'analysis')}/analysis", None)
     return stored.select("row_no", "source_id", *M.SCORE_COLUMNS, "line_status")
 
 
@@ -352,7 +363,7 @@ def company_name_keys(spark, folder):
 # --- publishing ------------------------------------------------------------
 
 def _analysis(spark, folder, health_check=False):
-    t, enriched = _enriched(spark, folder, health_check)
+    t, enriched = _stored_enriched(spark, folder, health_check)
     return t, V.analysis_rows(M.match_cascade(enriched, t.firms, t.aliases))
 
 
@@ -378,12 +389,14 @@ def health_check_contacts(spark, folder):
 
 
 def job_summary(spark, folder):
-    o = V.build(_inputs(spark, folder))
+    """Per job outcome counts, from the stored tables of a run (each computed once)."""
+    o = V.run_stored(spark, _inputs(spark, folder), new_work_dir(spark, "summary"))
     return SM.job_summary(_t(spark, folder).contacts, o.staged, o.results, o.errors)
 
 
 def firm_verification_summary(spark, folder):
-    return SM.firm_summary(V.build(_inputs(spark, folder)).results)
+    """Per company id outcome counts, from the stored results of a run."""
+    return SM.firm_summary(V.run_stored(spark, _inputs(spark, folder), new_work_dir(spark, "firms")).results)
 
 
 def approx_distinct_lines_per_job(spark, folder):
