@@ -148,3 +148,21 @@ def test_boundary_86_is_not_a_close_match(spark):
     assert score == 86.0
     assert not score > M.CLOSE_MATCH_THRESHOLD
     assert rows.count() == 1
+
+
+def test_tiers_partition_the_classifiable_rows(spark, small):
+    def ids(df):
+        return {r.row_no for r in df.select("row_no").collect()}
+
+    person = ids(Q.person_only_match(spark, small))
+    company = ids(Q.classify_company(spark, small))
+    rest = ids(Q.unmatched_remainder(spark, small))
+    everyone = ids(Q.match_cascade(spark, small))
+    assert person | company | rest == everyone
+    assert not (person & company) and not (person & rest) and not (company & rest)
+    combined = {r.row_no: (r.tier, r.line_status) for r in Q.combine_tiers(spark, small).collect()}
+    cascade = {r.row_no: r.line_status for r in Q.match_cascade(spark, small).collect()}
+    assert {k: v[1] for k, v in combined.items()} == cascade
+    assert {k for k, v in combined.items() if v[0] == 2} == company
+    residual = {r.row_no: r.line_status for r in Q.classify_residual(spark, small).collect()}
+    assert set(residual) == rest and all(14 <= s <= 22 for s in residual.values())
