@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lineproof.functions import names as N
 from lineproof.operators import staging as S
 
+# Names made up for the test: typed full name, first name, last name.
 CASES = [
     ("Dr. John Q. Smith Jr.", "John", "Smith"),
     ("Peter van der Berg", "Peter", "van der Berg"),

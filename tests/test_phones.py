@@ -14,7 +14,7 @@ PLAN = [("1212", "US"), ("1914", "US"), ("1416", "CA"), ("1876", "JM"),
         ("44", "GB"), ("7", "RU"), ("353", "IE"), ("35", "XX")]
 
 CASES = [
-    # typed, canonical line, status
+    # typed, canonical line, status; the numbers are made up for the test
     ("(212) 555-0101", "212-555-0101", 0),
     ("212.555.0101", "212-555-0101", 0),
     ("1-212-555-0101", "212-555-0101", 0),
