@@ -208,11 +208,18 @@ def split_by_http_status(spark, folder):
 
 
 def enrich_from_responses(spark, folder):
-    """Enriched rows stored as a table; failed lookups stored in the ledger."""
-    t, pending, chosen = _pending_and_chosen(spark, folder)
+    """Enriched rows stored as a table; failed lookups stored in the ledger.
+
+    The staged rows and the chosen replies are stored first, so both outputs
+    read them instead of staging and choosing twice.
+    """
+    t = _t(spark, folder)
     out = new_work_dir(spark, "enrich")
+    staged = V.store(_staged(spark, folder), f"{out}/staged")
+    pending, _ = S.split_by_status(staged)
+    chosen = V.store(R.latest_reply_per_phone(t.replies), f"{out}/replies", None)
     V.store(E.error_ledger(pending, chosen, t.jobs), f"{out}/errors")
-    return V.store(E.enrich(pending, chosen, t.jobs), f"{out}/enriched")
+    return V.store(E.enrich(pending, chosen, t.jobs), f"{out}/enriched", None)
 
 
 def _enriched(spark, folder, health_check=False) -> tuple[Tables, DataFrame]:
