@@ -205,6 +205,17 @@ SELECT source_id, sum(n) AS pending_rows,
 FROM per_key GROUP BY source_id"""
 
 
+CARRIER_MIX_PER_FIRM = _PENDING_REPLY + f"""SELECT {_CLEAN_CO} AS co_id,
+       json_extract_string(body, '$.carrier') AS carrier,
+       CASE WHEN json_extract_string(body, '$.line_type') IN ('Landline', 'FixedVOIP') THEN 'OFFICE LINE'
+            WHEN json_extract_string(body, '$.line_type') IN ('Mobile', 'NonFixedVOIP') THEN 'MOBILE LINE'
+            WHEN json_extract_string(body, '$.line_type') = 'TollFree' THEN 'TOLLFREE'
+            ELSE 'CHECK DATA' END AS line_class,
+       count(*) AS contacts
+FROM looked WHERE error IS NULL
+GROUP BY 1, 2, 3"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Job name -> DuckDB statement."""
     return {
@@ -242,4 +253,5 @@ def oracle_statements() -> dict[str, str]:
         "fetch_missing_responses": FETCH_MISSING_RESPONSES,
         "enrich_from_responses": ENRICH_FROM_RESPONSES,
         "lookup_plan_per_job": LOOKUP_PLAN_PER_JOB,
+        "carrier_mix_per_firm": CARRIER_MIX_PER_FIRM,
     }

@@ -533,3 +533,9 @@ def lookup_plan_per_job(spark, folder):
     t = _t(spark, folder)
     pending, _ = S.split_by_status(_staged(spark, folder))
     return SM.lookup_plan_per_job(pending, t.replies)
+
+
+def carrier_mix_per_firm(spark, folder):
+    """Per company id, classified contacts by carrier and line class (every enriched row is classified)."""
+    _, enriched = _enriched(spark, folder)
+    return SM.carrier_mix(enriched)
