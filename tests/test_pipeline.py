@@ -156,3 +156,16 @@ def test_plan_has_no_cartesian_join_or_row_python(spark, small):
     plan = V.build(V.Inputs.from_tables(Tables(spark, small))).results._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert forbidden not in plan
+
+
+def test_health_check_equals_standard_run_for_health_check_jobs(spark, odd):
+    modes = {r.source_id: r.mode for r in spark.read.parquet(f"{odd}/job_runs.parquet").collect()}
+    standard = {r.row_no: r.source_id for r in Q.verify_contacts(spark, odd).select("row_no", "source_id").collect()}
+    checked = {r.row_no: r.source_id for r in Q.health_check_contacts(spark, odd).select("row_no", "source_id").collect()}
+    for job, mode in modes.items():
+        mine = {k for k, v in standard.items() if v == job}
+        theirs = {k for k, v in checked.items() if v == job}
+        if mode == 1:
+            assert mine == theirs
+        else:
+            assert mine <= theirs
