@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineproof.llm import contamination, exact_copies, quality, sentence_pieces, sharding, token_files, toxicity
+from lineproof.llm import contamination, exact_copies, near_copies, quality, sentence_pieces, sharding, token_files, toxicity
 from lineproof.llm.labelled import held_out
 from lineproof.session import new_work_dir
 
@@ -62,6 +62,13 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are at least 80 percent alike."""
+    grouped = near_copies.group_near_copies(documents(spark, folder), near_copies.Matching(shingle_words=2, percent=80))
+    return grouped.select("doc_id", "n_shingles", "component_id",
+                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of its group of equal texts."""
     return exact_copies.mark_exact_copies(documents(spark, folder))

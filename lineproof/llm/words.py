@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 2_000_000  # text handled at once; keeps the working arrays in tens of megabytes
+TEXT_BITS = np.uint64(16)  # for the number of a text within a piece, in keys that hold a text and a hash
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -58,6 +59,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def text_keys(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys that sort by text and keep the upper 48 bits of each hash."""
+    return (text.astype(np.uint64) << (np.uint64(64) - TEXT_BITS)) | (hashes >> TEXT_BITS)
+
+
 @dataclass
 class Words:
     """The words of a run of texts, in order.
@@ -130,7 +136,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text_column: str = "text",
         row = 0
         while row < batch.num_rows:
             stop = int(np.searchsorted(starts, starts[row] + most_bytes, side="right")) - 1
-            stop = min(max(stop, row + 1), batch.num_rows)
+            stop = min(max(stop, row + 1), row + (1 << int(TEXT_BITS)) - 1, batch.num_rows)
             yield batch.slice(row, stop - row)
             row = stop
 
