@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineproof.llm import contamination, exact_copies, near_copies, quality, sentence_pieces, sharding, token_files, toxicity
+from lineproof.llm import contamination, exact_copies, near_copies, passages, quality, sentence_pieces, sharding, token_files, toxicity
 from lineproof.llm.labelled import held_out
 from lineproof.session import new_work_dir
 
@@ -55,6 +55,12 @@ def sentence_piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more that occur earlier in the corpus."""
+    cleaned = passages.remove_repeated_passages(documents(spark, folder), size=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen contiguous shards of near-equal bytes."""
     placed = sharding.balanced_shards(documents(spark, folder), shards=16)
