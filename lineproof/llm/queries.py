@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineproof.llm import contamination, exact_copies, near_copies, passages, quality, sentence_pieces, sharding, token_files, toxicity
+from lineproof.llm import contamination, exact_copies, language_model, near_copies, passages, quality, sentence_pieces, sharding, token_files, toxicity
 from lineproof.llm.labelled import held_out
 from lineproof.session import new_work_dir
 
@@ -86,6 +86,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predicted(scored, 3, 1)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under word counts and an attention model; every tenth id is held out from learning."""
+    out = held_out(F.col("doc_id"), 10, 0)
+    scored = language_model.score_documents(documents(spark, folder), ~out, _tokenizer("piece_bpe_32k.model"))
+    return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to ORC files in id order, and describe each from the files read back."""
     path = new_work_dir(spark, "token-files")
