@@ -151,7 +151,7 @@ def gradients(p: dict[str, np.ndarray], code: np.ndarray, inputs: np.ndarray, ta
 
 
 def train(p: dict[str, np.ndarray], code: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
-          rate: float = 0.05, batch: int = 128, seed: int = 0) -> dict[str, np.ndarray]:
+          rate: float = 0.1, batch: int = 64, seed: int = 0) -> dict[str, np.ndarray]:
     """One pass over the windows in random order (Adagrad); returns new parameters."""
     p = {name: value.copy() for name, value in p.items()}
     squares = {name: np.full_like(value, 1e-6) for name, value in p.items()}

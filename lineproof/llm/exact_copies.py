@@ -93,7 +93,7 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     """For every row the document that stays of its group of equal texts.
 
     Returns doc_id, keep_id (the largest doc_id of the group), group_size,
-    kept and text_sha256. Null counts as the empty text. Of rows that share
+    kept, text_sha256 and rows (how many rows share this id and text). Null counts as the empty text. Of rows that share
     both id and text one is kept; a group whose ids are all null keeps one row.
     """
     rows = store(verified_recipes(store(chunk_recipes(docs), "recipes"))
@@ -101,7 +101,8 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     groups = store(rows.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size")),
                    "recipe-groups")
     return (rows.join(groups, "recipe")
-            .select("doc_id", "keep_id", "group_size", "text_sha256",
+            .select("doc_id", "keep_id", "group_size", "text_sha256", "rows",
                     F.explode(F.expr("sequence(1, rows)")).alias("row"))
             .select("doc_id", "keep_id", "group_size",
-                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row") == 1)).alias("kept"), "text_sha256"))
+                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row") == 1)).alias("kept"),
+                    "text_sha256", "rows"))

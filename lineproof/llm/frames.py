@@ -31,26 +31,21 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % divisor
 
 
-def text_key(text: Column) -> Column:
-    """SHA-256 of a text; null counts as empty."""
-    return F.sha2(F.coalesce(text, F.lit("")), 256)
-
-
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``kept`` (doc_id, text_sha256) names, one for each, with all their columns."""
-    names = docs.columns
-    named = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    tagged = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
-                         F.col("doc_id").alias("row_id"), text_key(F.col("text")).alias("row_text"))
-    copies = (tagged.groupBy("row_id", "row_text").agg(F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select(F.col("row_id").alias("many_id"), F.col("row_text").alias("many_text")))
+def keep_rows(docs: DataFrame, kept: DataFrame, text_key: str, key: Callable[[Column], Column]) -> DataFrame:
+    """The rows of ``docs`` that ``kept`` names, one for each, with all their columns.
+
+    ``kept`` has doc_id, a digest of the text in the column ``text_key`` that
+    ``key`` computes, and rows: how many rows of ``docs`` share both.
+    """
+    named = kept.select(F.col("doc_id").alias("kept_id"), F.col(text_key).alias("kept_text"), F.col("rows").alias("kept_rows"))
+    tagged = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                         F.col("doc_id").alias("row_id"), key(F.coalesce("text", F.lit(""))).alias("row_text"))
     found = tagged.join(named.hint("shuffle_hash"),
-                        F.col("row_id").eqNullSafe(F.col("kept_id")) & (F.col("row_text") == F.col("kept_text")),
-                        "left_semi")
-    repeated = F.col("row_id").eqNullSafe(F.col("many_id")) & (F.col("row_text") == F.col("many_text"))
-    once = found.join(copies.hint("shuffle_hash"), repeated, "left_anti")
-    first = found.join(copies.hint("shuffle_hash"), repeated, "left_semi").dropDuplicates(["row_id", "row_text"])
-    return once.unionByName(first).select("row.*")
+                        F.col("row_id").eqNullSafe(F.col("kept_id")) & (F.col("row_text") == F.col("kept_text")))
+    if not named.where("kept_rows > 1").isEmpty():
+        first = found.where("kept_rows > 1").dropDuplicates(["row_id", "row_text"])
+        found = found.where("kept_rows = 1").unionByName(first)
+    return found.select("row.*")
 
 
 def in_global_order(df: DataFrame, order: list[str], size: str, purpose: str) -> DataFrame:

@@ -159,8 +159,9 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, rule: Matching) -> DataF
 def group_near_copies(docs: DataFrame, rule: Matching = Matching()) -> DataFrame:
     """Link documents with similar shingle sets and return the group of each.
 
-    Returns doc_id, text_hash, n_shingles and component_id, the smallest
-    doc_id that links lead to. Documents are compared by the words
+    Returns doc_id, text_hash, n_shingles, component_id (the smallest doc_id
+    that links lead to), kept (true for one row of each group) and rows (how
+    many rows share this id and text). Documents are compared by the words
     of their lower-cased texts. Null and empty texts and texts without words
     have no shingles and stay alone; equal sets form one vertex, so copies
     cost nothing; a null id is never the smallest unless its group has no
@@ -197,13 +198,16 @@ def group_near_copies(docs: DataFrame, rule: Matching = Matching()) -> DataFrame
         if complete:
             break
         rounds, last = rounds + 1, open_pairs
-    members = store(sketched.select("doc_id", "text_hash", "n_shingles", "vertex").join(groups, "vertex", "left")
+    members = store(sketched.groupBy("doc_id", "text_hash", "n_shingles", "vertex").agg(F.count(F.lit(1)).alias("rows"))
+                    .join(groups, "vertex", "left")
                     .withColumn("component", F.coalesce("component", "vertex")), "near-members")
-    smallest = store(members.where("component IS NOT NULL").groupBy("component")
-                     .agg(F.min("doc_id").alias("component_id")), "near-smallest")
-    return (members.join(smallest, "component", "left")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    smallest = store(members.where("component IS NOT NULL").groupBy("component").agg(F.min(order).alias("first")), "near-smallest")
+    alone = F.col("component").isNull()
+    return (members.withColumn("row", F.explode(F.expr("sequence(1, rows)"))).join(smallest, "component", "left")
             .select("doc_id", "text_hash", "n_shingles",
-                    F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+                    (alone | order.eqNullSafe(F.col("first")) & (F.col("row") == 1)).alias("kept"), "rows"))
 
 
 def _hub_pairs(rest: DataFrame, salt: int) -> DataFrame:

@@ -77,7 +77,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of its group of equal texts."""
-    return exact_copies.mark_exact_copies(documents(spark, folder))
+    return exact_copies.mark_exact_copies(documents(spark, folder)).drop("rows")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
