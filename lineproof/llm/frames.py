@@ -22,7 +22,7 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -7,9 +7,10 @@ registers, corrected for registers that agree by chance, estimates their
 similarity; pairs that may reach the threshold are compared on their texts.
 
 Documents are linked into groups, so not every pair needs a look. Within a
-band's bucket each document is first compared with one hub only. What that
-leaves open, pairs of one bucket in different groups, is counted and, once
-the count is in proportion to the documents, compared completely.
+band's bucket each document meets a few hubs only, and its most similar ones
+are compared first. That joins large groups in a few rounds. Documents that it
+leaves in a bucket with other groups are joined exactly: two sets this similar
+must share one of their rarest shingles, so only those that do are compared.
 """
 
 from __future__ import annotations
@@ -19,16 +20,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineproof.llm.components import connected_components
 from lineproof.llm.frames import annotate, store
-from lineproof.llm.words import SPACE_SEPARATED, TEXT_BITS, Words, mix, pieces, runs, split_words, text_keys
+from lineproof.llm.words import SPACE_SEPARATED, TEXT_BITS, HashSet, Words, mix, pieces, runs, split_words, text_keys
 
 REGISTERS, BAND = 64, 4
 MANTISSA_BITS = 10
-OPEN_PAIRS = 4  # pairs left open for each document that are compared without another round of hubs
+HUBS = 4  # of a bucket, in each round
+NEAREST = 3  # hubs whose texts a document is compared with, in each round
+FREQUENT_SHINGLES = 200_000  # whose counts order the shingles in the exact step; all others count as rare
 SKETCH = "n_shingles bigint, vertex bigint, registers binary, bands array<bigint>"
 
 _SALTS = np.random.default_rng(77).integers(1, 2**63, (2, REGISTERS), dtype=np.uint64) | np.uint64(1)
@@ -122,7 +125,7 @@ def sketch_documents(docs: DataFrame, rule: Matching) -> DataFrame:
 
 
 def likely_pairs(pairs: DataFrame, sets: DataFrame, rule: Matching) -> DataFrame:
-    """The candidate ``pairs`` (a, b) whose sketches do not rule out a link."""
+    """The candidate ``pairs`` (a, b) whose sketches do not rule out a link, with their estimated similarity."""
     share = rule.percent / 100
     least = share - 4 * (share * (1 - share) / REGISTERS) ** 0.5
 
@@ -132,12 +135,13 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, rule: Matching) -> DataFrame
             n, m = n.to_numpy(), m.to_numpy()
             left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in (left, right))
             fits = np.minimum(n, m) * 100 >= rule.percent * np.maximum(n, m)
-            fits &= estimated_similarity(left, right, n, m) >= least
-            yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(fits))
+            similarity = estimated_similarity(left, right, n, m)
+            fits &= similarity >= least
+            yield pa.RecordBatch.from_arrays([a, b, pa.array(similarity)], ["a", "b", "similarity"]).filter(pa.array(fits))
 
     side = lambda x: sets.select(F.col("vertex").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    return joined.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(estimate, "a bigint, b bigint")
+    return joined.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(estimate, "a bigint, b bigint, similarity double")
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame, rule: Matching) -> DataFrame:
@@ -171,31 +175,31 @@ def group_near_copies(docs: DataFrame, rule: Matching = Matching()) -> DataFrame
     sketched = store(sketch_documents(docs, rule), "sketches")
     sets = store(sketched.where("vertex IS NOT NULL").groupBy("vertex", "n_shingles", "registers", "bands")
                  .agg(F.min(F.struct("doc_id", "text_hash")).alias("one")), "shingle-sets")
-    buckets = sets.select("vertex", F.explode("bands").alias("bucket"))
+    buckets = sets.select("vertex", "n_shingles", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = store(buckets.join(shared, "bucket"), "buckets")
     wanted = buckets.select("vertex").distinct().join(sets, "vertex").select("vertex", "one.*")
     texts = store(docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
                   .join(wanted.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("doc_id"))
                         & (F.xxhash64("text") == F.col("text_hash"))).select("vertex", "text"), "candidate-texts")
-    total = sets.count()
     links, groups, rounds, last = None, buckets.select("vertex", F.col("vertex").alias("component")).distinct(), 0, None
     while True:
-        grouped = store(buckets.join(groups, "vertex", "left")
-                        .select("bucket", "vertex", F.coalesce("component", "vertex").alias("component")), "grouped")
-        parts = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        mixed = store(parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-                      .where("n * n > squares"), "mixed-buckets")
-        open_pairs = mixed.agg(F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2)).first()[0] or 0
+        rest, open_pairs = _open_buckets(buckets, groups)
         if not open_pairs:
             break
-        rest = store(grouped.join(mixed.select("bucket"), "bucket"), "open-buckets")
-        complete = open_pairs <= OPEN_PAIRS * total or last is not None and open_pairs > 0.9 * last
-        candidates = _all_open_pairs(rest) if complete else _hub_pairs(rest, rounds)
-        found = confirmed_links(store(likely_pairs(candidates, sets, rule), "likely-pairs"), texts, rule)
+        exact = last is not None and open_pairs > 0.8 * last
+        if exact:
+            left = texts.join(rest.select("vertex").distinct(), "vertex")
+            rest, _ = _open_buckets(rare_shingles(left, rule), groups)
+            likely = likely_pairs(_all_open_pairs(rest, rule), sets, rule)
+        else:
+            by_similarity = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")  # no more than the hubs of all bands
+            likely = (likely_pairs(_hub_pairs(rest, rounds), sets, rule)
+                      .withColumn("rank", F.row_number().over(by_similarity)).where(F.col("rank") <= NEAREST))
+        found = confirmed_links(store(likely.select("a", "b"), "likely-pairs"), texts, rule)
         links = store(found if links is None else links.union(found), "near-links")
         groups = store(connected_components(links), "near-groups")
-        if complete:
+        if exact:
             break
         rounds, last = rounds + 1, open_pairs
     members = store(sketched.groupBy("doc_id", "text_hash", "n_shingles", "vertex").agg(F.count(F.lit(1)).alias("rows"))
@@ -210,16 +214,67 @@ def group_near_copies(docs: DataFrame, rule: Matching = Matching()) -> DataFrame
                     (alone | order.eqNullSafe(F.col("first")) & (F.col("row") == 1)).alias("kept"), "rows"))
 
 
-def _hub_pairs(rest: DataFrame, salt: int) -> DataFrame:
-    """Each member of a bucket with the bucket's hub, where they are in different groups; other hubs in each round."""
-    hubs = store(rest.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("vertex", F.lit(salt)).alias("h"), "vertex", "component"))
-                                            .alias("hub")), "hubs")
-    return (rest.join(hubs, "bucket").where("component <> hub.component")
+def rare_shingles(texts: DataFrame, rule: Matching) -> DataFrame:
+    """vertex, n_shingles, bucket and place: the rarest shingles of each text, in order; similar enough texts share one."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            shingles, n = np.unique(shingle_sets(batch.column(0), rule.shingle_words)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+    frequent = (texts.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+                .where("n > 1").orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas())
+    keys, counts = frequent["shingle"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
+    order = np.argsort(keys)
+    known = texts.sparkSession.sparkContext.broadcast((HashSet(keys), counts[order]))
+
+    def rarest(texts: pa.Array) -> list[pa.Array]:
+        shingles, starts = shingle_sets(texts, rule.shingle_words)
+        frequency = np.zeros(len(shingles), np.int64)
+        at, index = known.value[0].find(shingles)
+        frequency[at] = known.value[1][index]
+        size = np.diff(starts)
+        text = np.repeat(np.arange(len(texts)), size)
+        order = np.lexsort((shingles, frequency, text))
+        prefix = size - -(-size * rule.percent // 100) + 1
+        chosen = order[np.arange(len(order)) - starts[text] < prefix[text]]
+        return [pa.array(size), pa.ListArray.from_arrays(np.append(0, np.cumsum(prefix)).astype(np.int32),
+                                                         shingles[chosen].view(np.int64))]
+
+    found = annotate(texts, rarest, "n_shingles bigint, rarest array<bigint>", carry=["vertex"])
+    return found.select("row.vertex", "n_shingles", F.posexplode("rarest").alias("place", "bucket"))
+
+
+def _open_buckets(buckets: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
+    """The members of buckets with several groups, with their own and the bucket's main group; pairs of different groups."""
+    grouped = store(buckets.join(groups, "vertex", "left")
+                    .withColumn("component", F.coalesce("component", "vertex")), "grouped")
+    parts = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = store(parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"),
+                                              F.max(F.struct("n", "component")).alias("main"))
+                  .where("n * n > squares"), "mixed-buckets")
+    open_pairs = mixed.agg(F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2)).first()[0] or 0
+    return store(grouped.join(mixed.select("bucket", F.col("main.component").alias("main")), "bucket"), "open-buckets"), open_pairs
+
+
+def _hub_pairs(rest: DataFrame, turn: int) -> DataFrame:
+    """Each member of a bucket with the bucket's hubs in other groups; the hubs change with every turn."""
+    hub = lambda k: F.min(F.struct(F.xxhash64("vertex", F.lit(turn * HUBS + k)).alias("order"), "vertex", "component"))
+    hubs = store(rest.groupBy("bucket").agg(F.array(*[hub(k) for k in range(HUBS)]).alias("hubs")), "hubs")
+    return (rest.join(hubs, "bucket").select("vertex", "component", F.explode("hubs").alias("hub"))
+            .where("component <> hub.component")
             .select(F.col("vertex").alias("a"), F.col("hub.vertex").alias("b")).distinct())
 
 
-def _all_open_pairs(rest: DataFrame) -> DataFrame:
-    """All pairs of one bucket that are in different groups."""
-    other = rest.select("bucket", F.col("vertex").alias("b"), F.col("component").alias("other"))
-    return (rest.join(other, "bucket").where("component < other")
+def _all_open_pairs(rest: DataFrame, rule: Matching) -> DataFrame:
+    """Pairs in different groups that share a rare shingle early enough to be similar.
+
+    What stands behind the first shared shingle bounds how much two sets have
+    in common. Members of a bucket's main group meet only the others.
+    """
+    other = rest.select("bucket", F.col("vertex").alias("b"), F.col("component").alias("other"),
+                        F.col("n_shingles").alias("m"), F.col("place").alias("other_place"))
+    common = F.least(F.col("n_shingles") - F.col("place"), F.col("m") - F.col("other_place"))
+    return (rest.where("component <> main").join(other, "bucket")
+            .where("component <> other AND (other = main OR component < other)")
+            .where(common * (100 + rule.percent) >= (F.col("n_shingles") + F.col("m")) * rule.percent)
             .select(F.least("vertex", "b").alias("a"), F.greatest("vertex", "b").alias("b")).distinct())

@@ -133,8 +133,13 @@ def later_windows(fragments: pa.StringArray, size: int) -> tuple[np.ndarray, np.
     return fragment[later], offset[later]
 
 
-def match_fragments(distinct: DataFrame, indexes: int, size: int) -> DataFrame:
-    """Build each index from its fragments and stream them through it.
+def indexes_for(fragments: DataFrame) -> int:
+    """How many indexes hold all fragments, at about ``INDEX_BYTES`` of text each."""
+    return 1 + (fragments.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // INDEX_BYTES
+
+
+def match_fragments(distinct: DataFrame, size: int) -> DataFrame:
+    """Build one index from the fragments of each partition and stream them through it.
 
     Returns key, words_hash, place and the runs of windows that occur earlier: later_from and later_to (exclusive).
     """
@@ -153,7 +158,7 @@ def match_fragments(distinct: DataFrame, indexes: int, size: int) -> DataFrame:
         yield from pa.table({**{c: shard[c] for c in ("key", "words_hash", "place")},
                              "later_from": runs_from, "later_to": runs_to}).to_batches()
 
-    return (distinct.select("key", "words_hash", F.col("place").cast(PLACE), "words").repartition(indexes, "key")
+    return (distinct.select("key", "words_hash", F.col("place").cast(PLACE), "words")
             .mapInArrow(match, f"key bigint, words_hash bigint, place {PLACE}, later_from array<int>, later_to array<int>"))
 
 
@@ -196,14 +201,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     marks = (anchors.join(repeated, "anchor").groupBy("row_key")
              .agg(F.collect_set("anchor").alias("anchors"),  # no more than the document has windows
                   F.collect_set(F.when(F.col("n") > HOT_ANCHOR, F.col("anchor"))).alias("hot")))
-    fragments = store(cut_fragments(keyed.join(marks.hint("shuffle_hash"), "row_key"), size)
-                      .withColumn("words_hash", F.xxhash64("words"))
-                      .withColumn("place", F.expr(f"CAST(coalesce(doc_id, {-2**63 + 1}L) AS DECIMAL(19, 0)) * 2147483648 + start")
-                                  .cast(PLACE)), "fragments")
-
-    distinct = fragments.groupBy("key", "words_hash", "words").agg(F.min("place").alias("place"))
-    indexes = 1 + (fragments.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // INDEX_BYTES
-    matched = store(match_fragments(distinct, indexes, size).withColumnRenamed("place", "first_place"), "matched-fragments")
+    place = F.expr(f"CAST(coalesce(doc_id, {-2**63 + 1}L) AS DECIMAL(19, 0)) * 2147483648 + start").cast(PLACE)
+    fragments = (store(cut_fragments(keyed.join(marks.hint("shuffle_hash"), "row_key"), size), "fragments")
+                 .withColumn("words_hash", F.xxhash64("words")).withColumn("place", place))
+
+    distinct = (fragments.groupBy("key", "words").agg(F.min("place").alias("place"))
+                .repartition(indexes_for(fragments), "key").withColumn("words_hash", F.xxhash64("words")))
+    matched = store(match_fragments(distinct, size).withColumnRenamed("place", "first_place"), "matched-fragments")
     whole = F.col("place") > F.col("first_place")  # all windows of a fragment's later occurrences occur earlier
     shifted = lambda c: F.transform(c, lambda x: x + F.col("start"))
     later = (fragments.select("key", "words_hash", "row_key", "place", "start", "windows")
