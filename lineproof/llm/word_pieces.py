@@ -11,7 +11,7 @@ from itertools import chain
 
 import numpy as np
 
-MOST_WORDS = 300_000  # entries kept before the table starts anew, about 100 MB
+MOST_WORDS = 800_000  # entries kept before the table starts anew, about 200 MB
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
