@@ -125,17 +125,19 @@ def assign_phone_region(df: DataFrame, dial_plan: DataFrame, line_col: str = "li
     """Add ``region``: the plan's region of the number's dialling prefix.
 
     Domestic-shaped and lettered numbers use ``1`` plus the area code; foreign
-    numbers use the longest prefix of one to three digits that does not start
-    with ``1``. Each lookup is an equi-join against the code table.
+    numbers use the longest prefix of the plan that does not start with ``1``.
+    Each length of prefix in the plan is an equi-join against the code table.
     """
     shaped = with_domestic_region(with_phone_shape(df, line_col), dial_plan)
     foreign_plan = dial_plan.where(~F.col("prefix").startswith("1"))
-    for n in (1, 2, 3):
+    lengths = sorted((r.n for r in foreign_plan.select(F.length("prefix").alias("n")).distinct().collect()), reverse=True)
+    for n in lengths:
         plan_n = foreign_plan.where(F.length("prefix") == n).select(
             F.col("prefix").alias(f"_p{n}"), F.col("iso").alias(f"_iso{n}"))
         shaped = (shaped.withColumn(f"_p{n}", F.when(F.length("_foreign_digits") >= n,
                                                      F.substring("_foreign_digits", 1, n)))
                   .join(plan_n, f"_p{n}", "left"))
-    region = F.when(F.col("_kind") == "foreign", F.coalesce("_iso3", "_iso2", "_iso1")).otherwise(F.col("_dial_iso"))
+    foreign = F.coalesce(*[F.col(f"_iso{n}") for n in lengths], F.lit(None).cast("string"))
+    region = F.when(F.col("_kind") == "foreign", foreign).otherwise(F.col("_dial_iso"))
     return (shaped.withColumn("region", region)
-            .drop(*SHAPE_COLUMNS, "_p1", "_p2", "_p3", "_iso1", "_iso2", "_iso3"))
+            .drop(*SHAPE_COLUMNS, *[f"{c}{n}" for n in lengths for c in ("_p", "_iso")]))

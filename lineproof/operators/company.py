@@ -34,7 +34,9 @@ def company_name_keys(firms: DataFrame, aliases: DataFrame) -> DataFrame:
 def company_verdicts(rows: DataFrame, firms: DataFrame, aliases: DataFrame) -> DataFrame:
     """``(co_id, owner_name, exact_match, contains_match)`` per distinct pair with a hit.
 
-    ``rows`` needs cleaned ``co_id`` and normalised ``owner_name``.
+    ``rows`` needs cleaned ``co_id`` and normalised ``owner_name``. The join
+    has a key of its own, so that its partitions cannot serve the grouping
+    behind it: a firm with very many pairs can then be split.
     """
     pairs = (rows.select("co_id", "owner_name")
              .where(F.col("co_id").isNotNull() & F.col("owner_name").isNotNull())
@@ -42,19 +44,11 @@ def company_verdicts(rows: DataFrame, firms: DataFrame, aliases: DataFrame) -> D
              .withColumn("_ek", exact_name_key(F.col("owner_name")))
              .withColumn("_lk", loose_name_key(F.col("owner_name"))))
     names = (company_name_keys(firms, aliases)
-             .select(F.col("firm_id").cast("string").alias("co_id"), "exact_key", "loose_key"))
-    hits = (pairs.join(names, "co_id", "inner")
+             .select(F.concat(F.lit("firm "), F.col("firm_id").cast("string")).alias("_firm"), "exact_key", "loose_key"))
+    hits = (pairs.withColumn("_firm", F.concat(F.lit("firm "), F.col("co_id"))).join(names, "_firm", "inner")
             .select("co_id", "owner_name",
                     ((F.col("_ek") != "") & (F.col("_ek") == F.col("exact_key"))).alias("_exact"),
                     ((F.col("_lk") != "") & F.col("loose_key").contains(F.col("_lk"))).alias("_contains"))
             .where(F.col("_exact") | F.col("_contains")))
     return (hits.groupBy("co_id", "owner_name")
             .agg(F.bool_or("_exact").alias("exact_match"), F.bool_or("_contains").alias("contains_match")))
-
-
-def with_company_verdicts(rows: DataFrame, firms: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add boolean ``exact_match`` and ``contains_match`` to every row."""
-    verdicts = company_verdicts(rows, firms, aliases)
-    return (rows.join(verdicts, ["co_id", "owner_name"], "left")
-            .withColumn("exact_match", F.coalesce("exact_match", F.lit(False)))
-            .withColumn("contains_match", F.coalesce("contains_match", F.lit(False))))

@@ -97,11 +97,19 @@ def _join_nonempty(arr: Column, sep: str = ", ") -> Column:
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
 
 
+def plain_decimal(number: Column) -> Column:
+    """The shortest decimal text of a number, never with an exponent."""
+    text = number.cast("string")
+    digits = F.regexp_replace(text.cast("decimal(38,20)").cast("string"), "0+$", "")
+    return F.when(text.contains("E"), F.regexp_replace(digits, "\\.$", ".0")).otherwise(text)
+
+
 def address_history_column() -> Column:
-    """Past addresses as ``lat_lon`` pairs joined by ``', '``; NULL when none."""
-    pairs = F.transform(F.col("j.historical_addresses"),
-                        lambda h: F.concat_ws("_", h.getField("lat_long").getField("latitude").cast("string"),
-                                              h.getField("lat_long").getField("longitude").cast("string")))
+    """Past addresses as ``lat_lon`` pairs joined by ``', '``; NULL when none has coordinates."""
+    at = lambda h, axis: h.getField("lat_long").getField(axis)
+    placed = F.filter(F.col("j.historical_addresses"),
+                      lambda h: at(h, "latitude").isNotNull() & at(h, "longitude").isNotNull())
+    pairs = F.transform(placed, lambda h: F.concat_ws("_", plain_decimal(at(h, "latitude")), plain_decimal(at(h, "longitude"))))
     return _join_nonempty(pairs).alias("historical_addresses")
 
 
@@ -127,9 +135,3 @@ def flattened_reply_columns() -> list[Column]:
     return (line_attribute_columns() + owner_columns() + current_address_columns()
             + [address_history_column()] + associate_columns() + [alternate_phones_column()]
             + warning_error_columns())
-
-
-def flatten_replies(chosen: DataFrame) -> DataFrame:
-    """Usable chosen replies, one row per key, with every flattened column."""
-    return (parse_body(chosen.where(F.col("usable")))
-            .select("phone_key", "http_status", *flattened_reply_columns()))

@@ -82,6 +82,19 @@ def screened_keys(phoned: DataFrame, jobs: DataFrame | None, blocked: DataFrame
                        blacklisted.alias("blacklisted"), duplicate.alias("duplicate"))
 
 
+def with_screen_key(rows: DataFrame) -> DataFrame:
+    """Add ``_screen``, the key that joins rows to their job's screened lines.
+
+    It is a column of its own so that both sides of the join are shuffled for
+    it and a line that is very common in a job can be split over tasks. Rows
+    without a line get keys that match nothing and spread evenly.
+    """
+    named = F.concat_ws("|", "source_id", "line")
+    if "row_no" in rows.columns:
+        named = F.when(F.col("line").isNull(), F.concat(F.lit("no line "), F.col("row_no"))).otherwise(named)
+    return rows.withColumn("_screen", named)
+
+
 def stage_contacts(contacts: DataFrame, dial_plan: DataFrame, jobs: DataFrame | None = None,
                    blocked: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Standardised and screened contact rows (``STAGED_COLUMNS``).
@@ -100,8 +113,8 @@ def stage_phoned(phoned: DataFrame, jobs: DataFrame | None, blocked: DataFrame |
                  counts: DataFrame | None = None) -> DataFrame:
     """Stage rows whose phones are already canonical (``line``, ``phone_status``)."""
     flagged = screened_keys(phoned, jobs, blocked, counts).where(F.col("screen_status").isNotNull())
-    staged = (standardize_names(phoned)
-              .join(flagged.select("source_id", "line", "screen_status"), ["source_id", "line"], "left")
+    staged = (with_screen_key(standardize_names(phoned))
+              .join(with_screen_key(flagged).select("_screen", "screen_status"), "_screen", "left")
               .withColumn("line_status", F.coalesce(F.col("screen_status"), F.col("phone_status")).cast("int")))
     return staged.select(*STAGED_COLUMNS)
 
@@ -111,7 +124,7 @@ def flag_rows(contacts: DataFrame, dial_plan: DataFrame, jobs: DataFrame | None,
     """Per row: canonical line, phone status and the duplicate and blocklist flags."""
     phoned = canonical_phones(contacts.select("row_no", "source_id", "line"), dial_plan)
     keys = screened_keys(phoned, jobs, blocked)
-    return (phoned.join(keys, ["source_id", "line"], "left")
+    return (with_screen_key(phoned).join(with_screen_key(keys).drop("source_id", "line"), "_screen", "left").drop("_screen")
             .withColumn("duplicate", F.coalesce("duplicate", F.lit(False)))
             .withColumn("blacklisted", F.coalesce("blacklisted", F.lit(False))))
 

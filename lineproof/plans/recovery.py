@@ -34,14 +34,17 @@ def classify_rows(pending: DataFrame, inp: V.Inputs, cutoff=None) -> tuple[DataF
 def retry_failed_lookups(spark: SparkSession, inp: V.Inputs, cutoff: datetime, out_dir: str) -> DataFrame:
     """Verify with replies up to ``cutoff``, then retry the failed rows with all replies.
 
-    Recovered rows are appended to the stored results and removed from the
-    stored ledger; the recovered result rows are returned.
+    Recovered rows are merged into their jobs' stored results, so a repeated
+    retry adds none twice, and removed from the stored ledger; the recovered
+    result rows are returned.
     """
     first = V.run_stored(spark, inp, out_dir, F.lit(cutoff))
     failed = first.pending.join(first.errors.select("row_no"), "row_no", "left_semi")
     _, recovered = classify_rows(failed, inp)
     recovered = V.store(recovered, f"{out_dir}/recovered")
-    recovered.write.mode("append").partitionBy("source_id").parquet(f"{out_dir}/results")
-    remaining = spark.read.parquet(f"{out_dir}/errors").join(recovered.select("row_no"), "row_no", "left_anti")
+    others = (first.results.join(recovered.select("source_id").distinct(), "source_id", "left_semi")
+              .join(recovered.select("row_no"), "row_no", "left_anti").select(*recovered.columns))
+    V.store(cut_lineage(others.unionByName(recovered)), f"{out_dir}/results")
+    remaining = first.errors.join(recovered.select("row_no"), "row_no", "left_anti").select(*first.errors.columns)
     V.store(cut_lineage(remaining), f"{out_dir}/errors", dynamic=False)
     return recovered

@@ -60,7 +60,7 @@ def run_resumable(spark: SparkSession, inp: V.Inputs, out_dir: str,
             _record(spark, out_dir, name)
             if on_step:
                 on_step(name)
-        return spark.read.parquet(path).select(*planned.columns)
+        return V.read_stored(spark, path, planned)
 
     staged = step("staged", lambda: S.stage_contacts(inp.contacts, inp.dial_plan, inp.jobs, inp.blocked))
     pending, _ = S.split_by_status(staged)

@@ -80,21 +80,24 @@ def store(df: DataFrame, path: str, partition_by: str | None = "source_id", dyna
 
     With ``dynamic`` only the partitions (jobs) present in ``df`` are replaced;
     otherwise the whole table is. Before a partitioned write the rows are
-    range-clustered by the partition column (and ``row_no`` when present), so
-    each task writes into few partition folders and a large job is split over
-    several tasks; unclustered rows would make every task write a file into
-    every job's folder.
+    rebalanced by the partition column, so each task writes into few partition
+    folders, small jobs share a task and a large one is split over several.
+    The table is read back with its declared schema: types of partition
+    columns stay as they are, and an empty table is read as one.
     """
     spark = df.sparkSession
     if partition_by:
-        order = [partition_by] + (["row_no"] if "row_no" in df.columns and partition_by != "row_no" else [])
-        df = df.repartitionByRange(*order)
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+    return read_stored(spark, path, df)
+
+
+def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored table at ``path`` with the columns, types and column order of ``like``."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def run_stored(spark: SparkSession, inp: Inputs, out_dir: str,

@@ -252,7 +252,7 @@ def enrich_staged_job(spark, folder):
     rows = staged.where(F.col("line").isNotNull())
     chosen = R.latest_reply_per_phone(t.replies)
     out = new_work_dir(spark, "staged-job")
-    V.store(E.error_ledger(rows, chosen, t.jobs), f"{out}/errors")
+    V.store(E.error_ledger(staged, chosen, t.jobs), f"{out}/errors")  # rows without a number, too
     enriched = E.enrich(rows, chosen, t.jobs).join(rows.select("row_no", "line_status"), "row_no")
     cols = ["row_no", "line_status", "line", "http_status", "response_id", "line_type", "carrier", "is_prepaid",
             "owner_type", "owner_name", "owner_firstname", "owner_lastname", "assoc1_firstname",
@@ -497,8 +497,7 @@ def append_stage_table(spark, folder):
     table = f"{out}/stage_table"
     for job in job_ids + job_ids[-1:]:
         ST.replace_job_partitions(staged.where(F.col("source_id") == F.lit(job)), table)
-    return spark.read.parquet(table).select(*S.STAGED_COLUMNS)
-
+    return V.read_stored(spark, table, staged)
 
 
 def incremental_verify_late_rows(spark, folder):

@@ -24,17 +24,6 @@ def replace_job_partitions(rows: DataFrame, path: str) -> None:
      .partitionBy("source_id").parquet(path))
 
 
-def append_jobs_one_at_a_time(spark: SparkSession, staged: DataFrame, path: str, job_ids: list[int]) -> DataFrame:
-    """Write each job's rows of a stored staged table in turn; return the stored table.
-
-    ``staged`` should be a stored table partitioned by ``source_id`` so that
-    each slice reads only its own partition.
-    """
-    for job in job_ids:
-        replace_job_partitions(staged.where(F.col("source_id") == F.lit(job)), path)
-    return spark.read.parquet(path)
-
-
 def job_ids(stored: DataFrame) -> list[int]:
     """Ids of the jobs in a stored table, ascending (one value per job)."""
     return [r.source_id for r in stored.select("source_id").distinct().orderBy("source_id").collect()]

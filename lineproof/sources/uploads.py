@@ -22,8 +22,9 @@ MAPPED_FIELDS = {"company_field": "co_id", "id_field": "original_id",
 
 # One CSV field, starting at the line start or after a comma: a wholly quoted
 # field (doubled quotes inside, ending at a comma or the line end) or unquoted
-# text. The separator is asserted, not consumed, so empty fields are kept.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# text. The separator is asserted, not consumed, so empty fields are kept. The
+# repeats are possessive: a long field then needs no deep recursion.
+_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def split_csv_line(text: Column) -> Column:
