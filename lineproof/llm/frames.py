@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,6 +83,25 @@ def with_rows_before(ordered: DataFrame, order: list[str], size: str, sizes: Dat
             .drop("part", "rows_offset", "size_offset"))
 
 
+def most_frequent(counts: DataFrame, key: str, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts (column ``n``) of at most ``most`` of the most frequent rows, by ascending hash.
+
+    The least count to take is read off a histogram of the counts' magnitudes, so nothing is sorted or ranked.
+    """
+    size = F.floor(F.log2("n") * 8)
+    histogram = counts.where("n > 0").groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    taken, least = 0, None
+    for row in sorted(histogram, key=lambda r: -r["size"]):
+        taken += row.rows
+        if taken > most:
+            break
+        least = row["size"]
+    chosen = counts.where(F.lit(False) if least is None else size >= least).select(key, "n").toPandas()
+    hashes = chosen[key].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], chosen["n"].to_numpy(np.int64)[order]
+
+
 def annotate(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], added: str,
              carry: list[str] | None = None) -> DataFrame:
     """Add columns that ``compute`` derives from the texts, without moving any row.

@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineproof.llm import attention
-from lineproof.llm.frames import annotate, store
+from lineproof.llm.frames import annotate, most_frequent, store
 from lineproof.llm.word_pieces import WordPieces, per_text
 from lineproof.llm.words import SPACE_SEPARATED, HashSet, pieces, split_words
 
-FREQUENT_WORDS = 400_000  # counts that every task holds; the rest is joined
-SAMPLE_TEXTS = 3_000  # training texts of the attention model
-TRAINERS, ROUNDS = 6, 2
+FREQUENT_WORDS = 200_000  # counts that every task holds; the rest is joined
+SAMPLE_TEXTS = 800  # training texts of the attention model
+TRAINERS, ROUNDS = 3, 4
 ADDED = 0.1  # to every word count
 MERGE_ROWS = 3_000_000
 SCORES = "n_words bigint, known bigint, log_sum double, rare array<bigint>, score double"
@@ -164,12 +164,10 @@ def score_documents(docs: DataFrame, is_training: Column, model_path: str, sampl
     total, distinct = total + texts, distinct + (texts > 0)
     below = total + ADDED * (distinct + 1)
 
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    frequent = frequent.assign(key=frequent["word"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
-    n = frequent["n"].to_numpy(float)
+    frequent, n = most_frequent(counts, "word", FREQUENT_WORDS)
     sample = store(training.orderBy("text_hash").limit(sample_texts).select("text_hash", "text"), "attention-sample")
     scorer = docs.sparkSession.sparkContext.broadcast(
-        Scorer(HashSet(frequent["key"].to_numpy()), np.log10((n + ADDED) / below), n > 0, *train_attention(sample, model_path), model_path))
+        Scorer(HashSet(frequent), np.log10((n + ADDED) / below), n > 0, *train_attention(sample, model_path), model_path))
     scored = store(annotate(docs, lambda t: scorer.value(t), SCORES, carry=["doc_id", "text_hash"]).select("row.*", *[
         c.split()[0] for c in SCORES.split(", ")]), "attention-scores")
 

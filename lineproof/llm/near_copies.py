@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineproof.llm.components import connected_components
-from lineproof.llm.frames import annotate, store
+from lineproof.llm.frames import annotate, most_frequent, store
 from lineproof.llm.words import SPACE_SEPARATED, TEXT_BITS, HashSet, Words, mix, pieces, runs, split_words, text_keys
 
 REGISTERS, BAND = 64, 4
@@ -221,11 +221,9 @@ def rare_shingles(texts: DataFrame, rule: Matching) -> DataFrame:
             shingles, n = np.unique(shingle_sets(batch.column(0), rule.shingle_words)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
-    frequent = (texts.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-                .where("n > 1").orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas())
-    keys, counts = frequent["shingle"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
-    order = np.argsort(keys)
-    known = texts.sparkSession.sparkContext.broadcast((HashSet(keys), counts[order]))
+    counted = texts.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    keys, counts = most_frequent(counted.where("n > 1"), "shingle", FREQUENT_SHINGLES)
+    known = texts.sparkSession.sparkContext.broadcast((HashSet(keys), counts))
 
     def rarest(texts: pa.Array) -> list[pa.Array]:
         shingles, starts = shingle_sets(texts, rule.shingle_words)
