@@ -17,18 +17,13 @@ from lineproof.llm.frames import store
 def connected_components(links: DataFrame) -> DataFrame:
     """vertex and component (its smallest vertex) of every vertex in ``links`` (a, b); links to itself are ignored."""
     links = store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = _state(links)
-    while True:
+    while not _all_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _towards_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = store(larger.where("a <> b").distinct(), "links")
         smaller = _towards_smallest(links)
         links = store(smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
                       .union(smaller.select("a", F.col("least").alias("b"))).where("a <> b").distinct(), "links")
-        after = _state(links)
-        if after == before:
-            break
-        before = after
     roots = links.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("vertex"), F.col("b").alias("component")).union(roots)
 
@@ -39,5 +34,9 @@ def _towards_smallest(links: DataFrame) -> DataFrame:
     return links.join(smallest, "a")
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _all_stars(links: DataFrame) -> bool:
+    """True when every vertex either has one link, to a smaller vertex, or is linked from larger ones only."""
+    ends = links.select(F.col("a").alias("vertex"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return (ends.groupBy("vertex").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+            .where("down + up > 1").isEmpty())

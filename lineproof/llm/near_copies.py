@@ -182,7 +182,7 @@ def group_near_copies(docs: DataFrame, rule: Matching = Matching()) -> DataFrame
     texts = store(docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
                   .join(wanted.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("doc_id"))
                         & (F.xxhash64("text") == F.col("text_hash"))).select("vertex", "text"), "candidate-texts")
-    links, groups, rounds, last = None, buckets.select("vertex", F.col("vertex").alias("component")).distinct(), 0, None
+    groups, rounds, last = buckets.select("vertex", F.col("vertex").alias("component")).distinct(), 0, None
     while True:
         rest, open_pairs = _open_buckets(buckets, groups)
         if not open_pairs:
@@ -197,8 +197,7 @@ def group_near_copies(docs: DataFrame, rule: Matching = Matching()) -> DataFrame
             likely = (likely_pairs(_hub_pairs(rest, rounds), sets, rule)
                       .withColumn("rank", F.row_number().over(by_similarity)).where(F.col("rank") <= NEAREST))
         found = confirmed_links(store(likely.select("a", "b"), "likely-pairs"), texts, rule)
-        links = store(found if links is None else links.union(found), "near-links")
-        groups = store(connected_components(links), "near-groups")
+        groups = store(connected_components(found.union(groups)), "near-groups")  # a group is a link of each member
         if exact:
             break
         rounds, last = rounds + 1, open_pairs
