@@ -46,6 +46,13 @@ def latest_reply_per_phone(replies: DataFrame, cutoff: Column | None = None) ->
                     "best.usable", "best.body"))
 
 
+def unreadable_replies(replies: DataFrame) -> DataFrame:
+    """``(reply_id, phone_key, fetched_at, error)`` of each 200 whose body is not a JSON object, once per reply."""
+    bad = with_reply_key(replies).where((F.col("http_status") == 200) & ~F.col("usable"))
+    return (bad.groupBy("reply_id").agg(F.min("phone_key").alias("phone_key"), F.min("fetched_at").alias("fetched_at"))
+            .withColumn("error", F.lit("bad_body")))
+
+
 def parse_body(chosen: DataFrame) -> DataFrame:
     """Add the parsed body struct ``j`` (only usable replies are parsed)."""
     return chosen.withColumn("j", F.when(F.col("usable"), F.from_json("body", REPLY_BODY)))

@@ -17,6 +17,7 @@ from lineproof.functions import phones as P
 from lineproof.functions.companies import clean_company_id as clean_co
 from lineproof.functions.labels import line_class, millis_to_utc_text, missing_as_null
 from lineproof.operators import enrich as E
+from lineproof.operators import findings as FD
 from lineproof.operators import matching as M
 from lineproof.operators import replies as R
 from lineproof.operators import results as RS
@@ -33,6 +34,9 @@ from lineproof.sources import stores as ST
 from lineproof.sources import uploads as U
 from lineproof.tables import Tables
 
+# When the stored replies were last refreshed: later ones are merged in or retried.
+LAST_REFRESH = datetime(2026, 7, 1, tzinfo=timezone.utc)
+
 
 def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
@@ -139,12 +143,27 @@ def latest_reply_per_phone(spark, folder):
     return stored.select("phone_key", "reply_id", "http_status", "fetched_at", "usable")
 
 
+def merge_reply_store(spark, folder):
+    """Merge the replies fetched since the last refresh into the stored ones and say what changed for each number.
+
+    The merged store is a new table, so a run that stops half-way leaves the
+    old one whole. Unreadable replies are stored in the error ledger.
+    """
+    replies, out = _t(spark, folder).replies, new_work_dir(spark, "reply-merge")
+    V.store(R.unreadable_replies(replies), f"{out}/errors", None)
+    before = SM.merge_reply_store(spark, R.latest_reply_per_phone(replies, F.lit(LAST_REFRESH)), f"{out}/before")
+    fresh = replies.where(F.col("fetched_at") > F.lit(LAST_REFRESH))
+    return SM.store_changes(before, SM.merge_reply_store(spark, fresh, f"{out}/after", before))
+
+
 def _flat(spark, folder) -> DataFrame:
     chosen = R.latest_reply_per_phone(_t(spark, folder).replies)
     return R.parse_body(chosen.where(F.col("usable")))
 
 
 def parse_line_attributes(spark, folder):
+    """Line attributes of every usable reply; unreadable replies are stored in the error ledger."""
+    V.store(R.unreadable_replies(_t(spark, folder).replies), f"{new_work_dir(spark, 'bodies')}/errors", None)
     return _flat(spark, folder).select("phone_key", *R.line_attribute_columns())
 
 
@@ -423,8 +442,7 @@ def latest_job(spark, folder):
 
 def retry_failed_lookups(spark, folder):
     """Rows that failed with replies up to 2026-07-01 UTC and classify with all replies."""
-    cutoff = datetime(2026, 7, 1, tzinfo=timezone.utc)
-    return recovery.retry_failed_lookups(spark, _inputs(spark, folder), cutoff, new_work_dir(spark, "retry"))
+    return recovery.retry_failed_lookups(spark, _inputs(spark, folder), LAST_REFRESH, new_work_dir(spark, "retry"))
 
 
 def epoch_millis_to_utc(spark, folder):
@@ -538,3 +556,29 @@ def carrier_mix_per_firm(spark, folder):
     """Per company id, classified contacts by carrier and line class (every enriched row is classified)."""
     _, enriched = _enriched(spark, folder)
     return SM.carrier_mix(enriched)
+
+
+def best_phone_per_contact(spark, folder):
+    """Across all jobs, the verified number most likely to reach each person at a firm."""
+    t, analysis = _analysis(spark, folder)
+    return FD.best_phone_per_contact(analysis, t.firms)
+
+
+def _residual(spark, folder):
+    return _prepared(spark, folder).where(F.col("tier") == 3)
+
+
+def suggest_company_aliases(spark, folder):
+    """Business names that own a firm's contact numbers, as candidates for the alias table."""
+    return FD.suggest_company_aliases(_residual(spark, folder), _t(spark, folder).firms)
+
+
+def owner_type_by_status(spark, folder):
+    """Residual contacts by status, owner type and prepaid flag, to check how the rules split them."""
+    return FD.owner_type_by_status(_residual(spark, folder))
+
+
+def reply_freshness_per_job(spark, folder):
+    """How old the replies behind each job's contacts are, to decide when to look them up again."""
+    _, pending, chosen = _pending_and_chosen(spark, folder)
+    return FD.reply_freshness_per_job(pending, chosen)
