@@ -96,13 +96,15 @@ def train_attention(sample: DataFrame, model_path: str, trainers: int = TRAINERS
     for turn in range(rounds):
         start = sample.sparkSession.sparkContext.broadcast(parameters)
 
-        def learn(part: pa.Table) -> pa.Table:
-            inputs, targets, _ = attention.windows(*subword_ids(part.column("text").to_pylist(), model_path))
-            learnt = attention.train(start.value, code, inputs, targets, seed=turn)
-            return pa.table({"parameters": pa.array([pickle.dumps(learnt)], pa.binary())})
-
-        parts = [pickle.loads(r.parameters) for r in sample.groupBy(F.pmod("text_hash", F.lit(trainers)).alias("trainer"))
-                 .applyInArrow(learn, "parameters binary").collect()]  # one row for each trainer
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            texts = [t for b in batches for t in b.column(0).to_pylist()]
+            if texts:
+                inputs, targets, _ = attention.windows(*subword_ids(texts, model_path))
+                learnt = attention.train(start.value, code, inputs, targets, seed=turn)
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learnt)], pa.binary())], ["parameters"])
+
+        parts = [pickle.loads(r.parameters) for r in sample.select("text").repartition(trainers)
+                 .mapInArrow(learn, "parameters binary").collect()]
         if parts:
             parameters = {name: np.mean([p[name] for p in parts], axis=0) for name in parameters}
     return parameters, code
