@@ -114,51 +114,85 @@ def log_probabilities(p: dict[str, np.ndarray], code: np.ndarray, inputs: np.nda
     return out.reshape(targets.shape)
 
 
-def gradients(p: dict[str, np.ndarray], code: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean negative log-probability."""
+def _sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different places in ``at``, and the sum of the rows for each."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    return at[first], np.add.reduceat(rows.take(order, axis=0), first, axis=0)
+
+
+def _slopes(p: dict[str, np.ndarray], code: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> dict[str, tuple]:
+    """Gradients of the mean negative log-probability: for each parameter the rows that have one (all: a full slice) and their values."""
     h, q, k_, v, weight, total, both, hidden = _hidden(p, inputs)
-    weight = weight / total.reshape(*weight.shape[:2], 1)
+    weight /= total.reshape(*weight.shape[:2], 1)
     real = (targets.ravel() != PAD)[:, None] / np.float32(max((targets != PAD).sum(), 1))
-    g, back = {}, np.zeros_like(hidden)
+    g, rows, back = {}, {}, np.zeros_like(hidden)
+    each, ones = np.arange(targets.size), np.ones((DIGITS, 1), hidden.dtype)
     for k, (before, digit) in enumerate(_digits(code[targets.ravel()])):
-        gated = hidden * p[f"gate{k}"][before] if k else hidden
-        z = np.exp(gated @ p[f"out{k}"] + p[f"bias{k}"][before])
-        z /= z.sum(1, keepdims=True)
-        z[np.arange(len(z)), digit] -= 1
-        z *= real
+        gate = p[f"gate{k}"].take(before, axis=0) if k else None
+        gated = hidden * gate if k else hidden
+        z = gated @ p[f"out{k}"]
+        z += p[f"bias{k}"].take(before, axis=0) if k else p["bias0"]
+        np.exp(z, out=z)
+        z *= real / (z @ ones)
+        z[each, digit] -= real[:, 0]
         g[f"out{k}"] = gated.T @ z
         through = z @ p[f"out{k}"].T
-        back += through * p[f"gate{k}"][before] if k else through
-        for name, value in ((f"gate{k}", through * hidden), (f"bias{k}", z))[k == 0:]:
-            g[name] = np.zeros_like(p[name])
-            np.add.at(g[name], before, value)
+        back += through * gate if k else through
+        if k:
+            rows[f"gate{k}"] = _sum_rows(before, through * hidden)
+            rows[f"bias{k}"] = _sum_rows(before, z)
+        else:
+            g["bias0"] = z.sum(0, keepdims=True)
     back *= 1 - hidden * hidden
     g["mix"], g["mix_bias"] = both.T @ back, back.sum(0)
     back = (back @ p["mix"].T).reshape(len(inputs), SCORED, 2 * WIDTH)
     attended, flat = back[..., WIDTH:], lambda x: x.reshape(-1, WIDTH)
     d_value = weight.transpose(0, 2, 1) @ attended
     d_weight = attended @ v.transpose(0, 2, 1)
-    d_weight = weight * (d_weight - (d_weight * weight).sum(-1, keepdims=True))
+    d_weight -= (d_weight * weight).sum(-1, keepdims=True)
+    d_weight *= weight
     d_query, d_key = d_weight @ k_ * np.float32(WIDTH**-0.5), d_weight.transpose(0, 2, 1) @ q
     own = h[:, CONTEXT:]
     g["query"], g["key"], g["value"] = flat(own).T @ flat(d_query), flat(h).T @ flat(d_key), flat(h).T @ flat(d_value)
     d_h = d_key @ p["key"].T + d_value @ p["value"].T
     d_h[:, CONTEXT:] += back[..., :WIDTH] + d_query @ p["query"].T
     g["place"] = d_h.sum(0)
-    g["embed"] = np.zeros_like(p["embed"])
-    np.add.at(g["embed"], inputs.ravel(), flat(d_h))
+    rows["embed"] = _sum_rows(inputs.ravel(), flat(d_h))
+    return {name: (slice(None), slope) for name, slope in g.items()} | rows
+
+
+def gradients(p: dict[str, np.ndarray], code: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the mean negative log-probability, in the shape of the parameters."""
+    g = {name: np.zeros_like(value) for name, value in p.items()}
+    for name, (rows, slope) in _slopes(p, code, inputs, targets).items():
+        g[name][rows] = slope
     return g
 
 
-def train(p: dict[str, np.ndarray], code: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
-          rate: float = 0.1, batch: int = 64, seed: int = 0) -> dict[str, np.ndarray]:
-    """One pass over the windows in random order (Adagrad); returns new parameters."""
-    p = {name: value.copy() for name, value in p.items()}
-    squares = {name: np.full_like(value, 1e-6) for name, value in p.items()}
-    order = np.random.default_rng(seed).permutation(len(inputs))
-    for at in range(0, len(order), batch):
-        rows = order[at:at + batch]
-        for name, slope in gradients(p, code, inputs[rows], targets[rows]).items():
-            squares[name] += slope * slope
-            p[name] -= np.float32(rate) * slope / np.sqrt(squares[name])
-    return p
+class Learner:
+    """Parameters that follow the gradients of one lot of windows after the other (Adagrad).
+
+    ``squares`` sums up each parameter's squared gradients; a learner that
+    starts with another's parameters and squares goes on where that one stopped.
+    """
+
+    def __init__(self, parameters: dict[str, np.ndarray], squares: dict[str, np.ndarray], code: np.ndarray, seed: int = 0):
+        self.parameters = {name: value.copy() for name, value in parameters.items()}
+        self.squares = {name: value.copy() for name, value in squares.items()}
+        self.code, self.draw = code, np.random.default_rng(seed)
+
+    def learn(self, inputs: np.ndarray, targets: np.ndarray, rate: float = 0.1, batch: int = 64) -> None:
+        """One pass over the windows in random order. Rows without a gradient stay as they are."""
+        order = self.draw.permutation(len(inputs))
+        for at in range(0, len(order), batch):
+            chosen = order[at:at + batch]
+            for name, (rows, slope) in _slopes(self.parameters, self.code, inputs[chosen], targets[chosen]).items():
+                squares = self.squares[name][rows] + slope * slope
+                self.squares[name][rows] = squares
+                self.parameters[name][rows] -= np.float32(rate) * slope / np.sqrt(squares)
+
+
+def new_squares(parameters: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {name: np.full_like(value, 1e-6) for name, value in parameters.items()}

@@ -3,15 +3,14 @@
 Word counts over all training documents give the base score. Frequent words
 are looked up in a bounded table that every task holds; all others are joined
 with the counts by word, so the vocabulary may grow with the corpus. The
-attention model is trained on a bounded sample, in parallel: in each round
-every task continues from the same parameters on its own part and the results
-are averaged.
+attention model learns from all training documents, in parallel: in each round
+every task continues from the same parameters on its own partition, a few
+megabytes of text at a time, and the results are averaged by further tasks.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,8 +27,8 @@ from lineproof.llm.word_pieces import WordPieces, per_text
 from lineproof.llm.words import SPACE_SEPARATED, HashSet, pieces, split_words
 
 FREQUENT_WORDS = 200_000  # counts that every task holds; the rest is joined
-SAMPLE_TEXTS = 800  # training texts of the attention model
-TRAINERS, ROUNDS = 3, 4
+ROUNDS = 4  # parts of the training documents after which the tasks' attention models are averaged
+SECTION = 16_384  # numbers of a model that are averaged together
 ADDED = 0.1  # to every word count
 MERGE_ROWS = 3_000_000
 SCORES = "n_words bigint, known bigint, log_sum double, rare array<bigint>, score double"
@@ -77,37 +76,85 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train_attention(sample: DataFrame, model_path: str, trainers: int = TRAINERS, rounds: int = ROUNDS) -> tuple[dict, np.ndarray]:
-    """Parameters and id codes of the attention model, from a bounded ``sample`` of texts."""
+def count_subwords(training: DataFrame, model_path: str) -> np.ndarray:
+    """How often each id occurs in all texts, ends included."""
     known = sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size() + attention.SPECIAL
 
-    def count(texts: pa.Array) -> list[pa.Array]:
-        ids = np.unique(subword_ids(texts.to_pylist(), model_path)[0], return_counts=True)
-        rows = [None] * len(texts)
-        rows[0] = list(zip(*(x.tolist() for x in ids)))
-        return [pa.array(rows, pa.map_(pa.int64(), pa.int64()))]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(known, np.int64)
+        for batch in pieces(batches):
+            counts += np.bincount(subword_ids(batch.column(0).to_pylist(), model_path)[0], minlength=known)
+            counts[attention.END] += len(batch)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
     counts = np.zeros(known)
-    found = annotate(sample, count, "ids map<bigint, bigint>", carry=["text_hash"]).select(F.explode("ids").alias("id", "n"))
+    found = training.select("text").mapInArrow(count, "id bigint, n bigint")
     for row in found.groupBy("id").agg(F.sum("n").alias("n")).collect():  # one row for each id of the tokenizer
         counts[row.id] = row.n
-    counts[attention.END] = sample.count()
+    return counts
+
+
+def _joined(tables: list[dict[str, np.ndarray]]) -> np.ndarray:
+    return np.concatenate([value.ravel() for table in tables for value in table.values()])
+
+
+def _parted(numbers: np.ndarray, like: dict[str, np.ndarray]) -> list[dict[str, np.ndarray]]:
+    """The tables that ``_joined`` put together, each with the names and shapes of ``like``."""
+    tables, at = [], 0
+    while at < len(numbers):
+        tables.append({})
+        for name, value in like.items():
+            tables[-1][name] = numbers[at:at + value.size].reshape(value.shape)
+            at += value.size
+    return tables
+
+
+def train_attention(training: DataFrame, model_path: str, rounds: int = ROUNDS) -> tuple[dict, np.ndarray]:
+    """Parameters and id codes of the attention model, learnt from every row of ``training`` (text_hash, text).
+
+    Each round takes the texts of another range of hashes. A number is averaged over the
+    tasks that changed it, so what only few of them met is not diluted by the others.
+    """
+    counts = count_subwords(training, model_path)
     code, parameters = attention.code_ids(counts), attention.new_parameters(counts)
+    state = _joined([parameters, attention.new_squares(parameters)])
+    schema = "section int, windows bigint, numbers binary"
     for turn in range(rounds):
-        start = sample.sparkSession.sparkContext.broadcast(parameters)
+        start = training.sparkSession.sparkContext.broadcast(state)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            texts = [t for b in batches for t in b.column(0).to_pylist()]
-            if texts:
-                inputs, targets, _ = attention.windows(*subword_ids(texts, model_path))
-                learnt = attention.train(start.value, code, inputs, targets, seed=turn)
-                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learnt)], pa.binary())], ["parameters"])
-
-        parts = [pickle.loads(r.parameters) for r in sample.select("text").repartition(trainers)
-                 .mapInArrow(learn, "parameters binary").collect()]
-        if parts:
-            parameters = {name: np.mean([p[name] for p in parts], axis=0) for name in parameters}
-    return parameters, code
+            learner, learnt = attention.Learner(*_parted(start.value, parameters), code, seed=turn), 0
+            for batch in pieces(batches):
+                inputs, targets, _ = attention.windows(*subword_ids(batch.column(0).to_pylist(), model_path))
+                learner.learn(inputs, targets)
+                learnt += len(inputs)
+            if learnt:
+                numbers = _joined([learner.parameters, learner.squares])
+                sections = [numbers[at:at + SECTION].tobytes() for at in range(0, len(numbers), SECTION)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(sections)), pa.int32()), pa.array([learnt] * len(sections)), pa.array(sections, pa.binary())],
+                    ["section", "windows", "numbers"])
+
+        def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {}
+            for batch in batches:
+                for section, windows, numbers in zip(*(column.to_pylist() for column in batch.columns)):
+                    change = np.frombuffer(numbers, np.float32) - start.value[section * SECTION:(section + 1) * SECTION]
+                    total, weight = sums.setdefault(section, np.zeros((2, len(change))))
+                    total += windows * change
+                    weight += windows * (change != 0)
+            for section, (total, weight) in sums.items():
+                change = (total / np.maximum(weight, 1)).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([section], pa.int32()), pa.array([int(weight.max())]),
+                                                  pa.array([change.tobytes()], pa.binary())], ["section", "windows", "numbers"])
+
+        part = training.where(F.pmod("text_hash", F.lit(rounds)) == turn).select("text")
+        learnt = part.mapInArrow(learn, schema).repartition("section").mapInArrow(average, schema)
+        state = state.copy()
+        for row in learnt.collect():  # the sections of one model
+            state[row.section * SECTION:(row.section + 1) * SECTION] += np.frombuffer(row.numbers, np.float32)
+    return _parted(state, parameters)[0], code
 
 
 @dataclass
@@ -145,7 +192,7 @@ class Scorer:
         return scores / math.log(10)
 
 
-def score_documents(docs: DataFrame, is_training: Column, model_path: str, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+def score_documents(docs: DataFrame, is_training: Column, model_path: str) -> DataFrame:
     """Score every whole text; learn only from documents for which ``is_training`` (over doc_id) holds.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens that occur
@@ -165,9 +212,8 @@ def score_documents(docs: DataFrame, is_training: Column, model_path: str, sampl
     below = total + ADDED * (distinct + 1)
 
     frequent, n = most_frequent(counts, "word", FREQUENT_WORDS)
-    sample = store(training.orderBy("text_hash").limit(sample_texts).select("text_hash", "text"), "attention-sample")
     scorer = docs.sparkSession.sparkContext.broadcast(
-        Scorer(HashSet(frequent), np.log10((n + ADDED) / below), n > 0, *train_attention(sample, model_path), model_path))
+        Scorer(HashSet(frequent), np.log10((n + ADDED) / below), n > 0, *train_attention(training, model_path), model_path))
     scored = store(annotate(docs, lambda t: scorer.value(t), SCORES, carry=["doc_id", "text_hash"]).select("row.*", *[
         c.split()[0] for c in SCORES.split(", ")]), "attention-scores")
 
