@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineproof.llm import contamination, exact_copies, language_model, near_copies, passages, quality, sentence_pieces, sharding, token_files, toxicity
+from lineproof.llm import (contamination, exact_copies, language_model, near_copies, passages, quality, sentence_pieces, sharding,
+                           token_alignment, token_files, toxicity, vector_search)
+from lineproof.llm.frames import store
 from lineproof.llm.labelled import held_out
 from lineproof.session import new_work_dir
 
@@ -98,3 +100,21 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(documents(spark, folder), path, _tokenizer("word_bpe_49k.json"))
     return token_files.token_positions(token_files.read_token_files(spark, path))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document, and how common its links are."""
+    found = token_alignment.align_tokenizers(documents(spark, folder), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    scores = token_alignment.score_documents(found.postings, token_alignment.pair_counts(found.postings))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")  # before the join, which then moves no texts
+    return (found.documents.withColumn("groups_sha256", digest).drop("groups").join(scores, ["span", "place"], "left")
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).cast("bigint").alias("n_best"),
+                    F.coalesce("count_sum", F.lit(0)).cast("bigint").alias("count_sum"), "groups_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings most like every twentieth one, by the inner product of components in steps of 1/64."""
+    embeddings = table(spark, folder, "embeddings")
+    vectors = store(vector_search.whole_vectors(embeddings, F.col("embedding"), 64).select("vec_id", "vector"), "vectors")
+    queries = vectors.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    return vector_search.best_matches(queries, vectors, k=20)
