@@ -31,6 +31,23 @@ def company_name_keys(firms: DataFrame, aliases: DataFrame) -> DataFrame:
                         loose_name_key(F.col("company_name")).alias("loose_key"))
 
 
+def with_verdicts(rows: DataFrame, firms: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add ``exact_match`` and ``contains_match`` to rows with ``row_no``, ``co_id`` and ``n_owner_name``.
+
+    Rows meet their pair's verdict on a key of its own, so both sides are
+    shuffled for the join and a firm and owner that very many rows share can
+    be split over tasks. Rows without a firm or an owner match nothing and
+    are spread evenly.
+    """
+    pair = F.concat(F.length("co_id").cast("string"), F.lit(" "), F.col("co_id"), F.col("n_owner_name"))
+    verdicts = (company_verdicts(rows.select("co_id", F.col("n_owner_name").alias("owner_name")), firms, aliases)
+                .withColumnRenamed("owner_name", "n_owner_name"))
+    return (rows.withColumn("_pair", F.coalesce(pair, F.concat(F.lit("none "), F.col("row_no"))))
+            .join(verdicts.select(pair.alias("_pair"), "exact_match", "contains_match"), "_pair", "left").drop("_pair")
+            .withColumn("exact_match", F.coalesce("exact_match", F.lit(False)))
+            .withColumn("contains_match", F.coalesce("contains_match", F.lit(False))))
+
+
 def company_verdicts(rows: DataFrame, firms: DataFrame, aliases: DataFrame) -> DataFrame:
     """``(co_id, owner_name, exact_match, contains_match)`` per distinct pair with a hit.
 

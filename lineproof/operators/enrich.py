@@ -17,6 +17,8 @@ from lineproof.operators.replies import flattened_reply_columns, parse_body
 CONTACT_PART = ["login_id", "row_no", "source_id", "co_id", "original_id", "first_name", "last_name",
                 "full_name", "line", "http_status"]
 
+ERROR_SCHEMA = "row_no bigint, source_id bigint, login_id string, error string"
+
 
 def with_lookup_key(staged: DataFrame) -> DataFrame:
     return staged.withColumn("phone_key", number_key(F.col("line")))

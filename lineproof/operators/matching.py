@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lineproof.functions.labels import MOBILE_TYPES, TOLL_FREE, missing_as_null
 from lineproof.functions.phonetic import phonetic_key_udf
-from lineproof.operators.company import company_verdicts
+from lineproof.operators.company import with_verdicts
 
 # Name columns compared during matching, with the prefix of their key column.
 NAME_COLUMNS = {
@@ -143,13 +143,7 @@ def company_match() -> Column:
 
 def prepare(enriched: DataFrame, firms: DataFrame, aliases: DataFrame) -> DataFrame:
     """Keys, scores, normalised fields and company verdicts of every classifiable row."""
-    base = with_normalized_fields(enriched)
-    rows = with_scores(with_phonetic_keys(base))
-    verdicts = (company_verdicts(base.select("co_id", F.col("n_owner_name").alias("owner_name")), firms, aliases)
-                .withColumnRenamed("owner_name", "n_owner_name"))
-    return (rows.join(verdicts, ["co_id", "n_owner_name"], "left")
-            .withColumn("exact_match", F.coalesce("exact_match", F.lit(False)))
-            .withColumn("contains_match", F.coalesce("contains_match", F.lit(False))))
+    return with_verdicts(with_scores(with_phonetic_keys(with_normalized_fields(enriched))), firms, aliases)
 
 
 def with_tiers(prepared: DataFrame) -> DataFrame:

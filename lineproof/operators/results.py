@@ -11,6 +11,10 @@ from lineproof.session import bounded_broadcast
 RESULT_COLUMNS = ["row_no", "source_id", "co_id", "original_id", "first_name", "last_name", "line",
                   "line_type", "line_status", "line_class", "display_name"]
 
+RESULT_SCHEMA = ("row_no bigint, source_id bigint, co_id string, original_id string, first_name string, "
+                 "last_name string, line string, line_type string, line_status int, line_class string, "
+                 "display_name string")
+
 ANALYSIS_COLUMNS = ["row_no", "source_id", "co_id", "original_id", "first_name", "last_name", "full_name",
                     "line", "http_status", "country_calling_code", "line_type", "carrier", "is_prepaid",
                     "is_commercial", "owner_type", "owner_name", "assoc1_name", "warnings",

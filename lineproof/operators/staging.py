@@ -27,6 +27,9 @@ STANDARD_MODE, HEALTH_CHECK_MODE = 0, 1
 STAGED_COLUMNS = ["row_no", "source_id", "co_id", "original_id", "first_name", "last_name",
                   "full_name", "line", "line_status"]
 
+STAGED_SCHEMA = ("row_no bigint, source_id bigint, co_id string, original_id string, first_name string, "
+                 "last_name string, full_name string, line string, line_status int")
+
 # Numbering plans have at most a few thousand prefixes.
 DIAL_PLAN_MAX_ROWS = 100_000
 

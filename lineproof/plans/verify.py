@@ -46,6 +46,12 @@ class Inputs:
     def with_contacts(self, contacts: DataFrame) -> "Inputs":
         return replace(self, contacts=contacts)
 
+    def known_at(self, moment: Column) -> "Inputs":
+        """The contacts received, replies fetched and blocklist entries added at or before ``moment``."""
+        return replace(self, contacts=self.contacts.where(F.col("received_at") <= moment),
+                       replies=self.replies.where(F.col("fetched_at") <= moment),
+                       blocked=None if self.blocked is None else self.blocked.where(F.col("added_at") <= moment))
+
 
 @dataclass
 class Outputs:
@@ -104,9 +110,14 @@ def run_stored(spark: SparkSession, inp: Inputs, out_dir: str,
                reply_cutoff: Column | None = None) -> Outputs:
     """Execute a run, storing each table under ``out_dir`` and chaining from the stored copies."""
     staged = store(S.stage_contacts(inp.contacts, inp.dial_plan, inp.jobs, inp.blocked), f"{out_dir}/staged")
+    chosen = store(R.latest_reply_per_phone(inp.replies, reply_cutoff), f"{out_dir}/replies", None)
+    return classify_stored(inp, staged, chosen, out_dir)
+
+
+def classify_stored(inp: Inputs, staged: DataFrame, chosen: DataFrame, out_dir: str) -> Outputs:
+    """The steps of a run after its ``staged`` rows and ``chosen`` replies, each stored under ``out_dir``."""
     pending, screened = S.split_by_status(staged)
     screened = store(screened, f"{out_dir}/screened")
-    chosen = store(R.latest_reply_per_phone(inp.replies, reply_cutoff), f"{out_dir}/replies", None)
     errors = store(E.error_ledger(pending, chosen, inp.jobs), f"{out_dir}/errors")
     enriched = store(E.enrich(pending, chosen, inp.jobs), f"{out_dir}/enriched", None)
     analysis = store(analysis_rows(M.match_cascade(enriched, inp.firms, inp.aliases)), f"{out_dir}/analysis", None)

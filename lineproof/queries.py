@@ -25,13 +25,15 @@ from lineproof.operators import staging as S
 from lineproof.operators import summaries as SM
 from lineproof.operators.company import company_aliases as _aliases
 from lineproof.operators.company import company_name_keys as _name_keys
-from lineproof.operators.company import company_verdicts
+from lineproof.operators.company import with_verdicts
 from lineproof.plans import recovery
 from lineproof.plans.incremental import IncrementalVerifier, late_flag
 from lineproof.plans import verify as V
+from lineproof.plans.jobs import verify_open_jobs
 from lineproof.session import new_work_dir
 from lineproof.sources import stores as ST
 from lineproof.sources import uploads as U
+from lineproof.sources.published import JobTables
 from lineproof.tables import Tables
 
 # When the stored replies were last refreshed: later ones are merged in or retried.
@@ -315,20 +317,15 @@ def classify_person(spark, folder):
 
 def _verdict_rows(spark, folder):
     t, enriched = _stored_enriched(spark, folder)
-    base = M.with_normalized_fields(enriched)
-    verdicts = (company_verdicts(base.select("co_id", F.col("n_owner_name").alias("owner_name")), t.firms, t.aliases)
-                .withColumnRenamed("owner_name", "n_owner_name"))
-    return base.join(verdicts, ["co_id", "n_owner_name"], "left")
+    return with_verdicts(M.with_normalized_fields(enriched), t.firms, t.aliases)
 
 
 def match_company_exact(spark, folder):
-    rows = _verdict_rows(spark, folder)
-    return rows.select("row_no", F.coalesce("exact_match", F.lit(False)).alias("exact_match"))
+    return _verdict_rows(spark, folder).select("row_no", "exact_match")
 
 
 def match_company_contains(spark, folder):
-    rows = _verdict_rows(spark, folder)
-    return rows.select("row_no", F.coalesce("contains_match", F.lit(False)).alias("contains_match"))
+    return _verdict_rows(spark, folder).select("row_no", "contains_match")
 
 
 def classify_company(spark, folder):
@@ -519,20 +516,61 @@ def append_stage_table(spark, folder):
 
 
 def incremental_verify_late_rows(spark, folder):
-    """Verify each job at its cutoff (opened_at plus one day), then merge the rows that came later.
+    """Verify each job at its cutoff (opened_at plus one day) and publish it, then merge the rows that came later.
 
     Late rows revise only the rows of their own jobs that share a line with
-    them; the stored staged table, error ledger and results end equal to a
-    full run over every row.
+    them, and only their jobs are published again; the staged table, error
+    ledger and results end equal to a full run over every row.
     """
     t = _t(spark, folder)
     rows = late_flag(t.contacts, t.jobs)
-    engine = IncrementalVerifier(spark, _inputs(spark, folder), new_work_dir(spark, "late"))
-    engine.process(rows.where(~F.col("late")), 0)
-    engine.process(rows.where(F.col("late")), 1)
-    engine.compact("staged", S.STAGED_COLUMNS)
-    engine.compact("errors", ["row_no", "source_id", "login_id", "error"])
-    return engine.compact("results", RS.RESULT_COLUMNS)
+    out = new_work_dir(spark, "late")
+    engine, tables = IncrementalVerifier(spark, _inputs(spark, folder), f"{out}/state"), JobTables(spark, f"{out}/tables")
+    for run, chosen in enumerate((~F.col("late"), F.col("late"))):
+        engine.process(rows.where(chosen), run)
+        engine.publish(tables, run, engine.jobs_of(run))
+    return tables.read("results", RS.RESULT_SCHEMA)
+
+
+def _two_publications(spark, folder) -> tuple[IncrementalVerifier, JobTables]:
+    """Everything known at the last refresh, published as run 1, and brought up to date and published again as run 2."""
+    inp, out = _inputs(spark, folder), new_work_dir(spark, "publish")
+    engine, tables = IncrementalVerifier(spark, inp.known_at(F.lit(LAST_REFRESH)), f"{out}/state"), JobTables(spark, f"{out}/tables")
+    engine.process(engine.inp.contacts, 1)
+    engine.publish(tables, 1, engine.jobs_of(1))
+    engine.refresh(inp, 2)
+    engine.publish(tables, 2, engine.jobs_of(2))
+    return engine, tables
+
+
+def refresh_published_results(spark, folder):
+    """Bring published results up to date with contacts, replies and blocklist entries since, and list what changed."""
+    engine, _ = _two_publications(spark, folder)
+    return engine.result_changes(2)
+
+
+def publish_release(spark, folder):
+    """Two releases of the screened rows, error ledger and results, each published at once; both are read back."""
+    _, tables = _two_publications(spark, folder)
+
+    def release(number: int) -> DataFrame:
+        part = lambda rows, name, status: rows.select(F.lit(number).alias("release"), "row_no", F.lit(name).alias("part"),
+                                                      status.cast("int").alias("line_status"))
+        screened = tables.read("staged", S.STAGED_SCHEMA, number).where(F.col("line_status") != P.PENDING)
+        return (part(screened, "screened", F.col("line_status"))
+                .unionByName(part(tables.read("errors", E.ERROR_SCHEMA, number), "error", F.lit(0)))
+                .unionByName(part(tables.read("results", RS.RESULT_SCHEMA, number), "result", F.col("line_status"))))
+
+    return release(1).unionByName(release(2))
+
+
+def verify_new_jobs(spark, folder):
+    """Verify the jobs opened before the last refresh, then all that are not complete; return the record of both runs."""
+    inp = _inputs(spark, folder)
+    tables = JobTables(spark, new_work_dir(spark, "new-jobs"))
+    verify_open_jobs(tables, inp, 1, inp.jobs.where(F.col("opened_at") < F.lit(LAST_REFRESH)))
+    verify_open_jobs(tables, inp, 2, inp.jobs)
+    return tables.record().select("source_id", "step", "run", "rows_stored")
 
 
 def read_database_table(spark, folder):

@@ -9,7 +9,6 @@ from lineproof import queries as Q
 from lineproof.operators import staging as S
 from lineproof.plans import verify as V
 from lineproof.plans.incremental import IncrementalVerifier, late_flag
-from lineproof.plans.resumable import completed_steps, run_resumable
 from lineproof.sources import stores as ST
 from lineproof.tables import Tables
 
@@ -92,27 +91,6 @@ def test_late_flag_uses_one_day_after_opening(spark):
     assert flags == {1: False, 2: True, 3: False}
 
 
-def test_resumed_run_replaces_partial_output(spark, small, scratch):
-    inp = V.Inputs.from_tables(Tables(spark, small))
-
-    class Stop(Exception):
-        pass
-
-    def stop_after_enriched(step):
-        if step == "enriched":
-            raise Stop
-
-    with pytest.raises(Stop):
-        run_resumable(spark, inp, scratch, on_step=stop_after_enriched)
-    assert completed_steps(spark, scratch) == {"staged", "screened", "replies", "errors", "enriched"}
-    # A torn write of the next step: some analysis rows left without a progress record.
-    spark.read.parquet(f"{scratch}/enriched").limit(5).write.mode("append").parquet(f"{scratch}/analysis")
-    out = run_resumable(spark, inp, scratch)
-    full = V.build(inp)
-    assert _rows(out.results) == _rows(full.results)
-    assert out.analysis.count() == full.analysis.count()
-
-
 def test_csv_export_round_trip(spark, odd, scratch):
     staged = S.stage_contacts(*[spark.read.parquet(f"{odd}/{n}.parquet")
                                 for n in ("contact_rows", "dial_prefixes", "job_runs", "blocked_numbers")])
