@@ -2,12 +2,17 @@
 
 Each round replaces links by links to smaller neighbours, first from larger
 and then from smaller vertices, until every vertex is linked to the smallest
-of its component only. The number of rounds grows with the logarithm of the
-longest chain, and no vertex's neighbours are ever gathered in one place.
+of its component only. Before links are stored, each partition joins up its own
+ones, which leaves few rounds to do. The number of rounds grows with the logarithm
+of the longest chain, and no vertex's neighbours are ever gathered in one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +21,46 @@ from lineproof.llm.frames import store
 
 def connected_components(links: DataFrame) -> DataFrame:
     """vertex and component (its smallest vertex) of every vertex in ``links`` (a, b); links to itself are ignored."""
-    links = store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = _contracted(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while not _all_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _towards_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = store(larger.where("a <> b").distinct(), "links")
+        links = _contracted(larger)
         smaller = _towards_smallest(links)
-        links = store(smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                      .union(smaller.select("a", F.col("least").alias("b"))).where("a <> b").distinct(), "links")
+        links = _contracted(smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
+                            .union(smaller.select("a", F.col("least").alias("b"))))
     roots = links.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("vertex"), F.col("b").alias("component")).union(roots)
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Distinct ``links``, stored after every partition has replaced its own by a star for each group that they form."""
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches]
+        if held:
+            vertex, least = local_groups(*map(np.concatenate, zip(*held)))
+            some = vertex != least
+            yield pa.RecordBatch.from_arrays([pa.array(vertex[some]), pa.array(least[some])], ["a", "b"])
+
+    return store(links.where("a <> b").distinct().mapInArrow(contract, "a bigint, b bigint"), "links")
+
+
+def local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every vertex of the given links and the smallest that they join it to."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    least = np.arange(len(ids))
+    while len(a):
+        low = np.minimum(least[a], least[b])
+        np.minimum.at(least, least[a], low)
+        np.minimum.at(least, least[b], low)
+        while (least[least] != least).any():
+            least = least[least]
+        apart = least[a] != least[b]
+        a, b = a[apart], b[apart]
+    return ids, ids[least]
+
+
 def _towards_smallest(links: DataFrame) -> DataFrame:
     """Each link with the smallest of its first end and all neighbours of that."""
     smallest = store(links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "smallest")

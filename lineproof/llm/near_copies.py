@@ -6,9 +6,9 @@ in all. Bands of equal registers propose candidates; the share of equal
 registers, corrected for registers that agree by chance, estimates their
 similarity; pairs that may reach the threshold are compared on their texts.
 
-Documents are linked into groups, so not every pair needs a look. Within a
-band's bucket each document meets a few hubs only, and its most similar ones
-are compared first. That joins large groups in a few rounds. Documents that it
+Documents are linked into groups, so not every pair needs a look. Every bucket
+of a band names a hub, and each document is compared only with the hubs that
+most of its buckets name. That joins large groups in a few rounds. Documents that it
 leaves in a bucket with other groups are joined exactly: two sets this similar
 must share one of their rarest shingles, so only those that do are compared.
 """
@@ -29,8 +29,8 @@ from lineproof.llm.words import SPACE_SEPARATED, TEXT_BITS, HashSet, Words, mix,
 
 REGISTERS, BAND = 64, 4
 MANTISSA_BITS = 10
-HUBS = 4  # of a bucket, in each round
-NEAREST = 3  # hubs whose texts a document is compared with, in each round
+NEAREST = 2  # hubs that a document is compared with, in each round
+WORTHWHILE = 0.2  # share of compared pairs that must be linked for another round
 FREQUENT_SHINGLES = 200_000  # whose counts order the shingles in the exact step; all others count as rare
 SKETCH = "n_shingles bigint, vertex bigint, registers binary, bands array<bigint>"
 
@@ -156,7 +156,7 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, rule: Matching) -> DataF
             yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= rule.percent * (n + m - shared)))
 
     side = lambda x: texts.select(F.col("vertex").alias(x), F.col("text").alias(f"text_{x}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    joined = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
     return joined.mapInArrow(confirm, "a bigint, b bigint")
 
 
@@ -176,31 +176,29 @@ def group_near_copies(docs: DataFrame, rule: Matching = Matching()) -> DataFrame
     sets = store(sketched.where("vertex IS NOT NULL").groupBy("vertex", "n_shingles", "registers", "bands")
                  .agg(F.min(F.struct("doc_id", "text_hash")).alias("one")), "shingle-sets")
     buckets = sets.select("vertex", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    buckets = store(buckets.join(shared, "bucket"), "buckets")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = buckets.join(shared, "bucket")
+    central = store(met.groupBy("vertex").agg(F.sum("n").alias("central")), "central")
+    buckets = store(met.select("bucket", "vertex").join(central, "vertex"), "buckets")
     wanted = buckets.select("vertex").distinct().join(sets, "vertex").select("vertex", "one.*")
     texts = store(docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
                   .join(wanted.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("doc_id"))
                         & (F.xxhash64("text") == F.col("text_hash"))).select("vertex", "text"), "candidate-texts")
-    groups, rounds, last = buckets.select("vertex", F.col("vertex").alias("component")).distinct(), 0, None
-    while True:
-        rest, open_pairs = _open_buckets(buckets, groups)
-        if not open_pairs:
+    groups, turn, exact = buckets.select("vertex", F.col("vertex").alias("component")).distinct(), 0, False
+    while not exact:
+        pairs = _hub_pairs(buckets, groups, turn)
+        compared = pairs.count()
+        if not compared:
             break
-        exact = last is not None and open_pairs > 0.8 * last
+        links = store(confirmed_links(store(likely_pairs(pairs, sets, rule), "likely-pairs"), texts, rule), "near-links")
+        exact = links.count() < WORTHWHILE * compared
         if exact:
-            left = texts.join(rest.select("vertex").distinct(), "vertex")
-            rest, _ = _open_buckets(rare_shingles(left, rule), groups)
-            likely = likely_pairs(_all_open_pairs(rest, rule), sets, rule)
-        else:
-            by_similarity = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")  # no more than the hubs of all bands
-            likely = (likely_pairs(_hub_pairs(rest, rounds), sets, rule)
-                      .withColumn("rank", F.row_number().over(by_similarity)).where(F.col("rank") <= NEAREST))
-        found = confirmed_links(store(likely.select("a", "b"), "likely-pairs"), texts, rule)
-        groups = store(connected_components(found.union(groups)), "near-groups")  # a group is a link of each member
-        if exact:
-            break
-        rounds, last = rounds + 1, open_pairs
+            groups = store(connected_components(links.union(groups)), "near-groups")
+            left = texts.join(_open_buckets(buckets, groups).select("vertex").distinct(), "vertex")
+            likely = likely_pairs(_all_open_pairs(_open_buckets(rare_shingles(left, rule), groups), rule), sets, rule)
+            links = confirmed_links(store(likely, "likely-pairs"), texts, rule)
+        groups = store(connected_components(links.union(groups)), "near-groups")  # a group is a link of each member
+        turn += 1
     members = store(sketched.groupBy("doc_id", "text_hash", "n_shingles", "vertex").agg(F.count(F.lit(1)).alias("rows"))
                     .join(groups, "vertex", "left")
                     .withColumn("component", F.coalesce("component", "vertex")), "near-members")
@@ -241,25 +239,36 @@ def rare_shingles(texts: DataFrame, rule: Matching) -> DataFrame:
     return found.select("row.vertex", "n_shingles", F.posexplode("rarest").alias("place", "bucket"))
 
 
-def _open_buckets(buckets: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with several groups, with their own and the bucket's main group; pairs of different groups."""
-    grouped = store(buckets.join(groups, "vertex", "left")
-                    .withColumn("component", F.coalesce("component", "vertex")), "grouped")
+def _with_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets with the group of each, stored; those in no group are one of their own."""
+    return store(buckets.join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex")), "grouped")
+
+
+def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets with several groups, with their own and the bucket's main group."""
+    grouped = _with_groups(buckets, groups)
     parts = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = store(parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"),
-                                              F.max(F.struct("n", "component")).alias("main"))
-                  .where("n * n > squares"), "mixed-buckets")
-    open_pairs = mixed.agg(F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2)).first()[0] or 0
-    return store(grouped.join(mixed.select("bucket", F.col("main.component").alias("main")), "bucket"), "open-buckets"), open_pairs
-
-
-def _hub_pairs(rest: DataFrame, turn: int) -> DataFrame:
-    """Each member of a bucket with the bucket's hubs in other groups; the hubs change with every turn."""
-    hub = lambda k: F.min(F.struct(F.xxhash64("vertex", F.lit(turn * HUBS + k)).alias("order"), "vertex", "component"))
-    hubs = store(rest.groupBy("bucket").agg(F.array(*[hub(k) for k in range(HUBS)]).alias("hubs")), "hubs")
-    return (rest.join(hubs, "bucket").select("vertex", "component", F.explode("hubs").alias("hub"))
-            .where("component <> hub.component")
-            .select(F.col("vertex").alias("a"), F.col("hub.vertex").alias("b")).distinct())
+    mixed = store(parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "component")).alias("main"))
+                  .where("groups > 1").select("bucket", F.col("main.component").alias("main")), "mixed-buckets")
+    return store(grouped.join(mixed, "bucket"), "open-buckets")
+
+
+def _hub_pairs(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Each vertex (a) with the hubs (b) in other groups that most of its buckets name, stored.
+
+    The hub is the member that meets most others over all its buckets, as a
+    text from which many copies were made does. Later turns pass over some
+    members, always different ones, so that others become hubs.
+    """
+    grouped = _with_groups(buckets, groups)
+    passed = F.pmod(F.xxhash64("vertex", F.lit(turn)), F.lit(turn + 1)) != 0
+    first = F.min(F.struct(passed.alias("passed"), (-F.col("central")).alias("order"), "vertex", "component"))
+    hubs = store(grouped.groupBy("bucket").agg(first.alias("hub"), F.min("component").alias("least"), F.max("component").alias("most"))
+                 .where("least < most").select("bucket", "hub"), "hubs")
+    named = (grouped.join(hubs, "bucket").where("component <> hub.component")
+             .groupBy(F.col("vertex").alias("a"), F.col("hub.vertex").alias("b")).agg(F.count(F.lit(1)).alias("times")))
+    by_times = Window.partitionBy("a").orderBy(F.desc("times"), "b")  # no more rows than there are bands
+    return store(named.withColumn("rank", F.row_number().over(by_times)).where(F.col("rank") <= NEAREST).select("a", "b"), "hub-pairs")
 
 
 def _all_open_pairs(rest: DataFrame, rule: Matching) -> DataFrame:
