@@ -2,9 +2,10 @@
 
 Each round replaces links by links to smaller neighbours, first from larger
 and then from smaller vertices, until every vertex is linked to the smallest
-of its component only. Before links are stored, each partition joins up its own
-ones, which leaves few rounds to do. The number of rounds grows with the logarithm
-of the longest chain, and no vertex's neighbours are ever gathered in one place.
+of its component only. Between rounds each task joins up a bounded number of
+links by itself, which leaves few rounds to do, and none when one task can hold
+all. The number of rounds grows with the logarithm of the longest chain, and no
+vertex's neighbours are ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -18,23 +19,25 @@ from pyspark.sql import functions as F
 
 from lineproof.llm.frames import store
 
+TASK_LINKS = 2_000_000  # links that one task joins up, on average; 32 MB
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """vertex and component (its smallest vertex) of every vertex in ``links`` (a, b); links to itself are ignored."""
-    links = _contracted(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    while not _all_stars(links):
+    links, tasks = _contracted(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    while tasks > 1 and not _all_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _towards_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = _contracted(larger)
+        links, _ = _contracted(larger)
         smaller = _towards_smallest(links)
-        links = _contracted(smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                            .union(smaller.select("a", F.col("least").alias("b"))))
+        links, tasks = _contracted(smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
+                                   .union(smaller.select("a", F.col("least").alias("b"))))
     roots = links.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("vertex"), F.col("b").alias("component")).union(roots)
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    """Distinct ``links``, stored after every partition has replaced its own by a star for each group that they form."""
+def _contracted(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links after every task has replaced its share by a star for each group that they form, stored; and the tasks."""
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches]
         if held:
@@ -42,7 +45,9 @@ def _contracted(links: DataFrame) -> DataFrame:
             some = vertex != least
             yield pa.RecordBatch.from_arrays([pa.array(vertex[some]), pa.array(least[some])], ["a", "b"])
 
-    return store(links.where("a <> b").distinct().mapInArrow(contract, "a bigint, b bigint"), "links")
+    distinct = store(links.where("a <> b").distinct(), "links")
+    tasks = -(-distinct.count() // TASK_LINKS) or 1
+    return store(distinct.coalesce(tasks).mapInArrow(contract, "a bigint, b bigint"), "links"), tasks
 
 
 def local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
