@@ -122,6 +122,13 @@ def stage_phoned(phoned: DataFrame, jobs: DataFrame | None, blocked: DataFrame |
     return staged.select(*STAGED_COLUMNS)
 
 
+def repeated_contacts(contacts: DataFrame, dial_plan: DataFrame, jobs: DataFrame | None, blocked: DataFrame | None) -> DataFrame:
+    """Staged rows that screening drops only because their number, a domestic one, repeats in the job."""
+    phoned = canonical_phones(contacts.select("row_no", "source_id", "co_id", "original_id", "full_name", "line"), dial_plan)
+    staged = stage_phoned(phoned.where(F.col("phone_status") == P.PENDING), jobs, blocked, line_counts(phoned))
+    return staged.where(F.col("line_status") == DUPLICATE)
+
+
 def flag_rows(contacts: DataFrame, dial_plan: DataFrame, jobs: DataFrame | None,
               blocked: DataFrame | None) -> DataFrame:
     """Per row: canonical line, phone status and the duplicate and blocklist flags."""

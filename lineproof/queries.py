@@ -19,6 +19,7 @@ from lineproof.functions.labels import line_class, millis_to_utc_text, missing_a
 from lineproof.operators import enrich as E
 from lineproof.operators import findings as FD
 from lineproof.operators import matching as M
+from lineproof.operators import ownership as O
 from lineproof.operators import replies as R
 from lineproof.operators import results as RS
 from lineproof.operators import staging as S
@@ -30,6 +31,7 @@ from lineproof.plans import recovery
 from lineproof.plans.incremental import IncrementalVerifier, late_flag
 from lineproof.plans import verify as V
 from lineproof.plans.jobs import verify_open_jobs
+from lineproof.plans.returned import line_outcomes, write_returned_files
 from lineproof.session import new_work_dir
 from lineproof.sources import stores as ST
 from lineproof.sources import uploads as U
@@ -479,14 +481,26 @@ def map_contact_columns(spark, folder):
 
 def verify_uploaded_files(spark, folder):
     """The whole verification over the uploaded files, keyed by (source_id, line_no)."""
-    t = _t(spark, folder)
-    run = V.run_stored(spark, V.Inputs.from_tables(t).with_contacts(U.uploaded_contacts(t.upload_lines, t.jobs)),
-                       new_work_dir(spark, "uploads"))
-    res = run.results
-    return res.select("source_id", U.upload_line_no(F.col("row_no")).alias("line_no"),
+    res = _verified_uploads(spark, folder)[1].results
+    return res.select("source_id", F.col("row_no").cast("int").alias("line_no"),
                       *[c for c in res.columns if c not in ("row_no", "source_id")])
 
 
+def _verified_uploads(spark, folder) -> tuple[Tables, V.Outputs]:
+    t = _t(spark, folder)
+    return t, V.run_stored(spark, V.Inputs.from_tables(t).with_contacts(U.uploaded_contacts(t.upload_lines, t.jobs)),
+                           new_work_dir(spark, "uploads"))
+
+
+def return_verified_files(spark, folder):
+    """Every uploaded line in its place with its outcome, also written as one file per job for the uploader."""
+    t, run = _verified_uploads(spark, folder)
+    out = new_work_dir(spark, "returned")
+    outcomes = V.store(line_outcomes(t.upload_lines, t.jobs, run, t.statuses), f"{out}/outcomes", None)
+    write_returned_files(t.upload_lines, outcomes, f"{out}/files")
+    return outcomes
+
+
 def export_stage_csv(spark, folder):
     """Export the staged, screened, pending, analysis and result sets as headed CSV; read the staged one back."""
     out = new_work_dir(spark, "export")
@@ -620,3 +634,34 @@ def reply_freshness_per_job(spark, folder):
     """How old the replies behind each job's contacts are, to decide when to look them up again."""
     _, pending, chosen = _pending_and_chosen(spark, folder)
     return FD.reply_freshness_per_job(pending, chosen)
+
+
+def correct_company_ids(spark, folder):
+    """Contacts filed under a wrong or missing company id, with the firm that owns their number."""
+    t = _t(spark, folder)
+    return O.correct_company_ids(_residual(spark, folder), t.firms, t.aliases)
+
+
+def rescue_duplicate_contacts(spark, folder):
+    """For each number that repeats in a job, the contact it belongs to."""
+    t = _t(spark, folder)
+    repeated = S.repeated_contacts(t.contacts, t.dial_plan, t.jobs, t.blocked)
+    enriched = V.store(E.enrich(repeated, R.latest_reply_per_phone(t.replies), t.jobs), f"{new_work_dir(spark, 'rescue')}/enriched", None)
+    return O.best_of_repeated(M.with_tiers(M.prepare(enriched, t.firms, t.aliases)))
+
+
+def find_replacement_numbers(spark, folder):
+    """Numbers that belong to people without a verified one but were typed for someone else at their firm."""
+    t, enriched = _stored_enriched(spark, folder)
+    columns = ["row_no", "co_id", "first_name", "last_name", "line", "line_status", "phone_confidence", "company_name_confidence",
+               "k_owner_first", "k_owner_last", "k_assoc_first", "k_assoc_last"]
+    classified = V.store(M.match_cascade(enriched, t.firms, t.aliases).select(*columns), f"{new_work_dir(spark, 'replace')}/classified", None)
+    return O.find_replacement_numbers(t.contacts, classified, t.firms)
+
+
+def reassigned_numbers(spark, folder):
+    """Numbers that passed to another owner between lookups, and the contacts uploaded before that was seen."""
+    t, out = _t(spark, folder), new_work_dir(spark, "reassigned")
+    owners = V.store(O.reply_owners(t.replies), f"{out}/owners", None)
+    changes = V.store(O.owner_changes(owners), f"{out}/changes", None)
+    return O.with_contacts_before(changes, t.contacts, t.dial_plan)

@@ -98,22 +98,9 @@ def map_contact_columns(lines: DataFrame, jobs: DataFrame) -> DataFrame:
     return kept.select("source_id", "line_no", *cols)
 
 
-# Uploaded rows carry no row number; the pipeline keys them by this encoding,
-# which is reversible because line numbers are 32-bit integers.
-LINE_BITS = 32
-
-
-def upload_row_no(source_id: Column, line_no: Column) -> Column:
-    return source_id.cast("long") * F.lit(1 << LINE_BITS) + line_no.cast("long")
-
-
-def upload_line_no(row_no: Column) -> Column:
-    return F.pmod(row_no, F.lit(1 << LINE_BITS)).cast("int")
-
-
 def uploaded_contacts(lines: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Mapped uploaded rows in the contact-row layout, keyed by ``upload_row_no``."""
+    """Mapped uploaded rows in the contact-row layout; ``row_no`` is the line number, unique within its job only."""
     mapped = map_contact_columns(lines, jobs)
-    return mapped.select(upload_row_no(F.col("source_id"), F.col("line_no")).alias("row_no"), "source_id",
+    return mapped.select(F.col("line_no").cast("long").alias("row_no"), "source_id",
                          "co_id", "original_id", "full_name", "line",
                          F.lit(None).cast("timestamp").alias("received_at"))

@@ -2,8 +2,8 @@
 
 A folder holds one workbook per job. Files are read as binary rows and parsed
 inside the tasks (``mapInPandas``), so a folder of many workbooks is read in
-parallel, one file per task at most; a workbook is bounded by the format
-(1,048,576 rows per sheet). Only the first sheet counts, and every cell is
+parallel, one file per task at most. A task holds the file, its shared strings
+and some thousand rows at a time, never a whole sheet. Only the first sheet counts, and every cell is
 read as text: shared strings, inline strings and numbers as written.
 
 The parsed sheet rows then take the same path as uploaded CSV lines: row 1 is
@@ -19,6 +19,8 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -30,6 +32,7 @@ from lineproof.sources.uploads import MAPPED_FIELDS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROWS_AT_ONCE = 10_000
 SHEET_ROWS_SCHEMA = "path string, sheet_row int, cells array<string>"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -50,6 +53,19 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
 
 
+def _elements(part: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
+    """Each element with this tag, whole, one at a time: those already used are dropped, so memory stays flat."""
+    parents: list[ElementTree.Element] = []
+    for event, node in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == tag:
+            yield node
+            parents[-1].clear()
+
+
 def _first_sheet_path(book: zipfile.ZipFile) -> str:
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
     first = workbook.find(f"{_MAIN}sheets/{_MAIN}sheet")
@@ -67,12 +83,10 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     book = zipfile.ZipFile(io.BytesIO(content))
     shared: list[str] = []
     if "xl/sharedStrings.xml" in book.namelist():
-        root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in root.iter(f"{_MAIN}si")]
+        with book.open("xl/sharedStrings.xml") as strings:
+            shared = [_text(si) for si in _elements(strings, f"{_MAIN}si")]
     with book.open(_first_sheet_path(book)) as sheet:
-        for _, row in ElementTree.iterparse(sheet):
-            if row.tag != f"{_MAIN}row":
-                continue
+        for row in _elements(sheet, f"{_MAIN}row"):
             cells: dict[int, str] = {}
             for pos, cell in enumerate(row.iter(f"{_MAIN}c")):
                 ref = cell.get("r")
@@ -90,15 +104,14 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
                     cells[col] = value
             width = max(cells) + 1 if cells else 0
             yield int(row.get("r")), [cells.get(i) for i in range(width)]
-            row.clear()
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            out.extend((path, n, cells) for n, cells in sheet_rows(bytes(content)))
-        yield pd.DataFrame(out, columns=["path", "sheet_row", "cells"])
+            rows = sheet_rows(bytes(content))
+            while part := list(islice(rows, ROWS_AT_ONCE)):
+                yield pd.DataFrame([(path, n, cells) for n, cells in part], columns=["path", "sheet_row", "cells"])
 
 
 def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:

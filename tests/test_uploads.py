@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 
 import pytest
-from pyspark.sql import functions as F
 
 from lineproof.sources import uploads as U
 
@@ -79,7 +78,11 @@ def test_quarantine_reasons(spark):
         (1, 3, "empty_line"), (1, 4, "too_many_fields"), (2, 1, "header_missing_mapped_column")}
 
 
-def test_row_number_round_trip(spark):
-    df = spark.createDataFrame([(1, 2), (26, 9999), (3_000_000, 2_000_000_000)], "s long, l int")
-    back = df.select(U.upload_line_no(U.upload_row_no(F.col("s"), F.col("l"))).alias("l2"), "l").collect()
-    assert all(r.l2 == r.l for r in back)
+def test_large_job_ids_keep_their_line_numbers(spark):
+    # Made-up files of two jobs, one with an id beyond 32 bits.
+    lines = spark.createDataFrame([(job, n, text) for job in (7, 3_000_000_000) for n, text in ((1, "Co,Id,Name,Phone"), (2, "1,a,Ann,5"))],
+                                  "source_id long, line_no int, text string")
+    jobs = spark.createDataFrame([(job, "Co", "Id", "Name", "Phone") for job in (7, 3_000_000_000)],
+                                 "source_id long, company_field string, id_field string, name_field string, phone_field string")
+    rows = U.uploaded_contacts(lines, jobs).collect()
+    assert sorted((r.source_id, r.row_no, r.line) for r in rows) == [(7, 2, "5"), (3_000_000_000, 2, "5")]
