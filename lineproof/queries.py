@@ -30,6 +30,7 @@ from lineproof.operators.company import with_verdicts
 from lineproof.plans import recovery
 from lineproof.plans.incremental import IncrementalVerifier, late_flag
 from lineproof.plans import verify as V
+from lineproof.plans.history import status_history
 from lineproof.plans.jobs import verify_open_jobs
 from lineproof.plans.returned import line_outcomes, write_returned_files
 from lineproof.session import new_work_dir
@@ -665,3 +666,8 @@ def reassigned_numbers(spark, folder):
     owners = V.store(O.reply_owners(t.replies), f"{out}/owners", None)
     changes = V.store(O.owner_changes(owners), f"{out}/changes", None)
     return O.with_contacts_before(changes, t.contacts, t.dial_plan)
+
+
+def verification_history(spark, folder):
+    """The status of every contact at any past moment, as periods, to audit the calls made then."""
+    return status_history(_inputs(spark, folder), new_work_dir(spark, "history"))
