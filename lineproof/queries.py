@@ -32,6 +32,7 @@ from lineproof.plans.incremental import IncrementalVerifier, late_flag
 from lineproof.plans import verify as V
 from lineproof.plans.history import status_history
 from lineproof.plans.jobs import verify_open_jobs
+from lineproof.plans.people import link_people
 from lineproof.plans.returned import line_outcomes, write_returned_files
 from lineproof.session import new_work_dir
 from lineproof.sources import stores as ST
@@ -671,3 +672,9 @@ def reassigned_numbers(spark, folder):
 def verification_history(spark, folder):
     """The status of every contact at any past moment, as periods, to audit the calls made then."""
     return status_history(_inputs(spark, folder), new_work_dir(spark, "history"))
+
+
+def link_people_across_jobs(spark, folder):
+    """Which contact rows of all jobs and firms are the same person; the master list is stored."""
+    t = _t(spark, folder)
+    return link_people(t.contacts, t.dial_plan, t.blocked, t.firms, new_work_dir(spark, "people"))
