@@ -510,7 +510,7 @@ def export_stage_csv(spark, folder):
     staged = V.store(run.staged, f"{out}/stored/staged")
     pending, screened = S.split_by_status(staged)
     sets = {"staged": staged, "screened": screened, "pending": pending,
-            "analysis": run.analysis, "results": run.results}
+            "analysis": run.analysis.select("row_no", "source_id", *M.SCORE_COLUMNS, "line_status"), "results": run.results}
     for name, df in sets.items():
         ST.export_csv(df, f"{out}/csv/{name}")
     return ST.read_csv_export(spark, f"{out}/csv/staged", staged.columns)
