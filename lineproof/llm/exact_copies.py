@@ -74,15 +74,16 @@ def verified_recipes(recipes: DataFrame) -> DataFrame:
     An identifier is the first half of a chunk's digest. All occurrences of
     one must agree on the second half; for the few that do not (one pair is
     expected among about six billion different chunks) the second half serves
-    as the identifier.
+    as the identifier. Should more than ``MOST_CLASHES`` clash, every recipe
+    lists both halves.
     """
     parts = recipes.select(F.explode(F.arrays_zip("chunks", "checks")).alias("c")).select("c.*")
     clashing = (parts.groupBy("chunks").agg(F.min("checks").alias("least"), F.max("checks").alias("most"))
                 .where("least < most").select("chunks").limit(MOST_CLASHES + 1).collect())
-    if len(clashing) > MOST_CLASHES:
-        raise RuntimeError("far more chunk digests clash than chance allows")
     recipe = F.col("chunks")
-    if clashing:
+    if len(clashing) > MOST_CLASHES:
+        recipe = F.concat("chunks", "checks")
+    elif clashing:
         ids = [row.chunks for row in clashing]
         recipe = F.transform(F.arrays_zip("chunks", "checks"),
                              lambda c: F.when(c["chunks"].isin(ids), c["checks"]).otherwise(c["chunks"]))

@@ -110,7 +110,7 @@ def sketch_documents(docs: DataFrame, rule: Matching) -> DataFrame:
         rows = sketches(shingles, starts)
         totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
         digest = mix((totals[starts[1:]] - totals[starts[:-1]]) ^ size.astype(np.uint64))
-        words = np.ascontiguousarray(rows).view(np.uint64).reshape(len(rows), -1)  # four registers in each
+        words = np.ascontiguousarray(rows).view(np.uint64).reshape(len(rows), REGISTERS // BAND)  # four registers in each
         bands = mix(mix(words) + np.arange(REGISTERS // BAND, dtype=np.uint64)).view(np.int64)
         registers = np.full(len(texts), None, object)
         registers[some] = [r.tobytes() for r in rows]
