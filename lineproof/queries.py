@@ -38,6 +38,7 @@ from lineproof.session import new_work_dir
 from lineproof.sources import stores as ST
 from lineproof.sources import uploads as U
 from lineproof.sources.published import JobTables
+from lineproof.sources.reply_store import ReplyStore
 from lineproof.tables import Tables
 
 # When the stored replies were last refreshed: later ones are merged in or retried.
@@ -142,10 +143,9 @@ def select_job_rows(spark, folder):
 # --- replies ---------------------------------------------------------------
 
 def latest_reply_per_phone(spark, folder):
-    """One chosen reply per key, merged into a stored one-per-key table."""
-    t = _t(spark, folder)
-    store_path = f"{new_work_dir(spark, 'replies')}/reply_store"
-    stored = SM.merge_reply_store(spark, R.latest_reply_per_phone(t.replies), store_path)
+    """One chosen reply per key, stored as a one-per-key table."""
+    chosen = R.latest_reply_per_phone(_t(spark, folder).replies)
+    stored = V.store(chosen, f"{new_work_dir(spark, 'replies')}/reply_store", None)
     return stored.select("phone_key", "reply_id", "http_status", "fetched_at", "usable")
 
 
@@ -157,9 +157,10 @@ def merge_reply_store(spark, folder):
     """
     replies, out = _t(spark, folder).replies, new_work_dir(spark, "reply-merge")
     V.store(R.unreadable_replies(replies), f"{out}/errors", None)
-    before = SM.merge_reply_store(spark, R.latest_reply_per_phone(replies, F.lit(LAST_REFRESH)), f"{out}/before")
-    fresh = replies.where(F.col("fetched_at") > F.lit(LAST_REFRESH))
-    return SM.store_changes(before, SM.merge_reply_store(spark, fresh, f"{out}/after", before))
+    before, after = ReplyStore(spark, f"{out}/before"), ReplyStore(spark, f"{out}/after")
+    before.fill(replies.where(F.col("fetched_at") <= F.lit(LAST_REFRESH)))
+    before.merge(replies.where(F.col("fetched_at") > F.lit(LAST_REFRESH)), into=after)
+    return SM.store_changes(before.read(), after.read())
 
 
 def _flat(spark, folder) -> DataFrame:
