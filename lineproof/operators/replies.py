@@ -31,19 +31,21 @@ def with_reply_key(replies: DataFrame) -> DataFrame:
             .withColumn("usable", usable))
 
 
-def latest_reply_per_phone(replies: DataFrame, cutoff: Column | None = None) -> DataFrame:
+def latest_reply_per_phone(replies: DataFrame, cutoff: Column | None = None, body: bool = True) -> DataFrame:
     """One chosen reply per non-empty key (``CHOSEN_COLUMNS``).
 
     ``cutoff`` restricts the choice to replies fetched at or before it.
+    Without ``body`` that column is left out, and no text is sorted or shuffled.
     """
     keyed = with_reply_key(replies)
     if cutoff is not None:
         keyed = keyed.where(F.col("fetched_at") <= cutoff)
-    best = F.max(F.struct("usable", "fetched_at", "reply_id", "http_status", "body")).alias("best")
+    text = ["body"] if body else []
+    best = F.max(F.struct("usable", "fetched_at", "reply_id", "http_status", *text)).alias("best")
     return (keyed.where(F.col("phone_key").isNotNull())
             .groupBy("phone_key").agg(best)
             .select("phone_key", "best.reply_id", "best.http_status", "best.fetched_at",
-                    "best.usable", "best.body"))
+                    "best.usable", *[f"best.{c}" for c in text]))
 
 
 def unreadable_replies(replies: DataFrame) -> DataFrame:

@@ -21,16 +21,19 @@ from lineproof.operators import staging as S
 from lineproof.plans import verify as V
 from lineproof.session import new_work_dir
 from lineproof.sources.published import JobTables
+from lineproof.sources.reply_store import ReplyStore
 
 STEPS = ("staged", "errors", "results")
 
 
 def verify_open_jobs(tables: JobTables, inp: V.Inputs, run: int, jobs: DataFrame | None = None,
-                     on_step: Callable[[str], None] | None = None) -> None:
+                     on_step: Callable[[str], None] | None = None, lookups: ReplyStore | None = None) -> None:
     """Verify every job with contact rows that ``tables`` does not hold complete, or only those among ``jobs``.
 
     ``run`` is noted in the record. ``on_step`` is called with each step's
-    name after it is recorded.
+    name after it is recorded. With ``lookups``, a store kept from run to run,
+    only the replies to the open jobs' numbers are fetched from it; without,
+    one reply of every number in ``inp.replies`` is chosen for this run.
     """
     work = new_work_dir(tables.spark, "open-jobs")
     own = inp.contacts.select("source_id").distinct()
@@ -45,10 +48,12 @@ def verify_open_jobs(tables: JobTables, inp: V.Inputs, run: int, jobs: DataFrame
             contacts = inp.contacts.join(todo, "source_id", "left_semi")
             rows = S.stage_contacts(contacts, inp.dial_plan, inp.jobs, inp.blocked)
         else:
-            if chosen is None:
-                chosen = V.store(R.latest_reply_per_phone(inp.replies), f"{work}/replies", None)
             staged = tables.read("staged", S.STAGED_SCHEMA).join(todo, "source_id", "left_semi")
             pending, _ = S.split_by_status(staged)
+            if lookups is not None:
+                chosen = lookups.replies_to(E.with_lookup_key(pending).select("phone_key").distinct())
+            elif chosen is None:
+                chosen = V.store(R.latest_reply_per_phone(inp.replies), f"{work}/replies", None)
             if step == "errors":
                 rows = E.error_ledger(pending, chosen, inp.jobs)
             else:

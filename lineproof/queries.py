@@ -213,21 +213,21 @@ def classify_line_type(spark, folder):
                     line_class(F.col("j.line_type")).alias("line_class"))
 
 
-def _pending_and_chosen(spark, folder, health_check=False):
+def _pending_and_chosen(spark, folder, health_check=False, body=True):
     t = _t(spark, folder)
     pending, _ = S.split_by_status(_staged(spark, folder, health_check))
-    return t, pending, R.latest_reply_per_phone(t.replies)
+    return t, pending, R.latest_reply_per_phone(t.replies, body=body)
 
 
 def error_ledger(spark, folder):
     """Failed lookups, appended to a stored ledger."""
-    t, pending, chosen = _pending_and_chosen(spark, folder)
+    t, pending, chosen = _pending_and_chosen(spark, folder, body=False)
     ledger = E.error_ledger(pending, chosen, t.jobs)
     return V.store(ledger, f"{new_work_dir(spark, 'ledger')}/errors")
 
 
 def split_by_http_status(spark, folder):
-    t, pending, chosen = _pending_and_chosen(spark, folder)
+    t, pending, chosen = _pending_and_chosen(spark, folder, body=False)
     rows = E.attach_replies(pending.select("row_no", "line"), chosen.select("phone_key", "reply_id", "http_status"))
     return (rows.where(F.col("reply_id").isNotNull())
             .select("row_no", "http_status", F.coalesce(F.col("http_status") == 200, F.lit(False)).alias("parsed")))
@@ -584,9 +584,11 @@ def publish_release(spark, folder):
 def verify_new_jobs(spark, folder):
     """Verify the jobs opened before the last refresh, then all that are not complete; return the record of both runs."""
     inp = _inputs(spark, folder)
-    tables = JobTables(spark, new_work_dir(spark, "new-jobs"))
-    verify_open_jobs(tables, inp, 1, inp.jobs.where(F.col("opened_at") < F.lit(LAST_REFRESH)))
-    verify_open_jobs(tables, inp, 2, inp.jobs)
+    out = new_work_dir(spark, "new-jobs")
+    tables, lookups = JobTables(spark, f"{out}/tables"), ReplyStore(spark, f"{out}/replies")
+    lookups.fill(inp.replies)
+    verify_open_jobs(tables, inp, 1, inp.jobs.where(F.col("opened_at") < F.lit(LAST_REFRESH)), lookups=lookups)
+    verify_open_jobs(tables, inp, 2, inp.jobs, lookups=lookups)
     return tables.record().select("source_id", "step", "run", "rows_stored")
 
 

@@ -5,8 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lineproof.operators import results as RS
 from lineproof.operators.replies import latest_reply_per_phone
+from lineproof.plans import verify as V
+from lineproof.plans.jobs import verify_open_jobs
+from lineproof.sources.published import JobTables
 from lineproof.sources.reply_store import ReplyStore
+from lineproof.tables import Tables
 
 
 def _rows(df):
@@ -63,3 +68,20 @@ def test_empty_store(spark, replies, scratch):
     store = ReplyStore(spark, scratch)
     assert store.fill(replies.limit(0)).count() == 0
     assert store.replies_to(replies.select(F.col("phone").alias("phone_key"))).count() == 0
+
+
+def test_recurring_runs_with_a_store_end_like_one_run(spark, odd, scratch):
+    inp = V.Inputs.from_tables(Tables(spark, odd))
+    lookups, tables = ReplyStore(spark, f"{scratch}/replies"), JobTables(spark, f"{scratch}/tables")
+    lookups.fill(inp.replies)
+    middle = inp.jobs.select(F.percentile_approx("source_id", 0.5)).first()[0]
+    verify_open_jobs(tables, inp, 1, inp.jobs.where(F.col("source_id") <= middle), lookups=lookups)
+    verify_open_jobs(tables, inp, 2, lookups=lookups)
+    full = V.run_stored(spark, inp, f"{scratch}/full")
+    assert _rows(tables.read("results", RS.RESULT_SCHEMA)) == _rows(full.results)
+    assert _rows(tables.read("errors", "row_no bigint, source_id bigint, login_id string, error string")) == _rows(full.errors)
+
+
+def test_choice_without_bodies_is_the_same(replies):
+    whole = latest_reply_per_phone(replies)
+    assert _rows(latest_reply_per_phone(replies, body=False)) == _rows(whole.drop("body"))
