@@ -1,4 +1,4 @@
-"""Bounded training samples for the document classifiers."""
+"""Labelled training documents of the document classifiers."""
 
 from __future__ import annotations
 
@@ -15,15 +15,22 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return id_remainder(doc_id, folds) == fold
 
 
+def known_labels(labels: DataFrame, label: str, folds: int, fold: int) -> DataFrame:
+    """doc_id and label (0 or 1) of every labelled document outside the held-out fold.
+
+    Ids with a null or with conflicting labels are left out.
+    """
+    return (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"), folds, fold))
+            .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("other"))
+            .where("label = other").select("doc_id", "label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int,
                     rows: int = SAMPLE_ROWS) -> DataFrame:
     """text and label (0 or 1) of at most ``rows`` labelled documents outside the held-out fold.
 
     The choice follows a hash of the id, so it is the same in every run and
-    even over the table. Ids with a null or with conflicting labels are left
-    out, as are documents without text.
+    even over the table. Documents without text are left out.
     """
-    usable = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"), folds, fold))
-              .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("other"))
-              .where("label = other").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", "label"))
+    usable = known_labels(labels, label, folds, fold).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(usable), "doc_id").select("text", "label")

@@ -289,3 +289,22 @@ def test_attention_model_learns_from_every_training_document(spark):
     chosen = F.col("doc_id").isin(last)
     score = lambda training: language_model.score_documents(table, training, PIECES).where(chosen).agg(F.sum("score")).first()[0]
     assert score(F.lit(True)) > score(~chosen)
+
+
+def test_ranking_compares_every_good_document_with_every_poor_one(spark):
+    draw = np.random.default_rng(4)
+    good = np.arange(90) % 3 == 0
+    features = draw.normal(size=(90, 3)) + good[:, None] * [1.0, 0.5, 0.0]
+    rated = spark.createDataFrame([(f.tolist(), int(g)) for f, g in zip(features, good)], "features array<double>, label int")
+    ranking = quality.fit_ranking(rated)
+    scaled = ranking.scaled(features)
+    pairs = (scaled[good][:, None] - scaled[~good]).reshape(-1, 3)
+    weights = np.zeros(3)
+    for _ in range(20):
+        won = 1 / (1 + np.exp(-pairs @ weights))
+        bend = (pairs * (won * (1 - won))[:, None]).T @ pairs / len(pairs) + quality.PENALTY * np.eye(3)
+        weights -= np.linalg.solve(bend, pairs.T @ (won - 1) / len(pairs) + quality.PENALTY * weights)
+    assert np.allclose(ranking.weights, weights, atol=0.01)
+    strength = ranking.strength(features)
+    errors = [((strength >= cut) != good).sum() for cut in np.sort(strength)]
+    assert ((strength >= ranking.cut) != good).sum() == min(errors)
