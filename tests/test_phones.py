@@ -86,3 +86,10 @@ def test_two_spellings_share_line(spark, small):
     rows = spark.createDataFrame([(1, "(212) 555-0101"), (2, "+1.212.555.0101")], "row_no long, line string")
     lines = {r.line for r in S.canonical_phones(rows, plan).collect()}
     assert len(lines) == 1
+
+
+def test_digits_are_extracted_once_for_a_row(spark):
+    typed = spark.range(1).select(F.lit("212-555-0101").alias("line"), (F.col("id") + 1).cast("string").alias("typed"))
+    plan = spark.createDataFrame([("1212", "US")], "prefix string, iso string")
+    text = P.classify_phones(typed.drop("line"), plan, "typed", "typed")._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("regexp_replace(") == 2  # of the typed text, and of letters read as keypad digits
