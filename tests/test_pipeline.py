@@ -147,3 +147,18 @@ def test_health_check_equals_standard_run_for_health_check_jobs(spark, odd):
             assert mine == theirs
         else:
             assert mine <= theirs
+
+
+def test_only_the_staged_table_has_a_folder_for_each_job(spark, small, scratch):
+    run = V.run_stored(spark, V.Inputs.from_tables(Tables(spark, small)), scratch)
+    assert all("/source_id=" in file for file in run.staged.inputFiles())
+    assert not any("/source_id=" in file for table in (run.screened, run.errors, run.results) for file in table.inputFiles())
+
+
+def test_appending_all_jobs_takes_two_writes(spark, small, monkeypatch):
+    writes, replace = [], ST.replace_job_partitions
+    monkeypatch.setattr(ST, "replace_job_partitions", lambda rows, path: writes.append(rows) or replace(rows, path))
+    table = Q.append_stage_table(spark, small)
+    assert _rows(table) == _rows(Q.stage_contacts(spark, small))
+    every, last = (rows.select("source_id").distinct().count() for rows in writes)
+    assert every == table.select("source_id").distinct().count() and last == 1
