@@ -37,9 +37,13 @@ class JobTables:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(path)
 
     def write(self, step: str, rows: DataFrame) -> str:
-        """Store ``rows``, still unseen, and return the name of the write."""
+        """Store ``rows``, still unseen, and return the name of the write.
+
+        The rows of a job lie together, so a reader of some jobs skips most of
+        the rest; thousands of small jobs share files instead of having one each.
+        """
         written = f"w-{uuid.uuid4().hex}"
-        rows.hint("rebalance", "source_id").write.partitionBy("source_id").parquet(f"{self.folder}/{step}/written={written}")
+        rows.hint("rebalance", "source_id").sortWithinPartitions("source_id").write.parquet(f"{self.folder}/{step}/written={written}")
         return written
 
     def commit(self, run: int, jobs: DataFrame, writes: dict[str, str]) -> None:

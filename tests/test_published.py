@@ -113,3 +113,12 @@ def test_company_join_shuffles_both_sides_for_itself(spark, inputs, full):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning(_pair") == 2
+
+
+def test_small_jobs_share_files(spark, scratch):
+    tables = JobTables(spark, scratch)
+    rows = spark.range(600).select("id", (F.col("id") % 300).alias("source_id"))
+    jobs = rows.select("source_id").distinct()
+    tables.commit(1, jobs, {"staged": tables.write("staged", rows)})
+    read = tables.read("staged", "id bigint, source_id bigint")
+    assert read.count() == 600 and len(read.inputFiles()) < 30
