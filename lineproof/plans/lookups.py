@@ -34,14 +34,19 @@ def stored_calls(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CALL_SCHEMA).parquet(folder)
 
 
-def call_missing(spark: SparkSession, pending: DataFrame, stored: DataFrame, fetch: Fetch, calls: str, run: str) -> None:
-    """Call every number of ``pending`` without a usable reply and store what comes back below ``calls``."""
+def call_missing(spark: SparkSession, pending: DataFrame, stored: DataFrame, fetch: Fetch, calls: str, run: str,
+                 calls_per_step: int = CALLS_PER_STEP) -> None:
+    """Call every number of ``pending`` without a usable reply and store what comes back below ``calls``.
+
+    Each step is a Spark job of its own: a provider that answers in bulk is
+    better asked for many more numbers at a time than one with a call rate.
+    """
     known = stored_calls(spark, calls)
     replies = stored.select("phone", "http_status", "body").unionByName(known.select("phone", "http_status", "body"))
     called = known.where(F.col("run") == run).select(number_key(F.col("phone")).alias("phone_key"))
     wanted = V.store(keys_to_fetch(pending, replies).select("phone_key").join(called, "phone_key", "left_anti"),
                      f"{new_work_dir(spark, 'calls')}/wanted", None)
-    steps = -(-wanted.count() // CALLS_PER_STEP)
+    steps = -(-wanted.count() // calls_per_step)
     for step in range(steps):
         replies = fetch(wanted.where(F.pmod(F.xxhash64("phone_key"), F.lit(steps)) == step))
         (replies.select(F.monotonically_increasing_id().alias("reply_id"), "phone", F.col("http_status").cast("int"), "body", "fetched_at")
@@ -55,7 +60,8 @@ def with_calls(stored: DataFrame, called: DataFrame) -> DataFrame:
     return stored.join(called.select("phone_key"), "phone_key", "left_anti").select(*stored.columns).unionByName(called)
 
 
-def fetch_and_verify(spark: SparkSession, inp: V.Inputs, fetch: Fetch, folder: str, run: str) -> DataFrame:
+def fetch_and_verify(spark: SparkSession, inp: V.Inputs, fetch: Fetch, folder: str, run: str,
+                     calls_per_step: int = CALLS_PER_STEP) -> DataFrame:
     """Verify all contacts, calling the provider for pending numbers without a usable reply.
 
     Stores the tables of the run below ``folder/run`` and the replies below
@@ -65,7 +71,7 @@ def fetch_and_verify(spark: SparkSession, inp: V.Inputs, fetch: Fetch, folder: s
     out, calls = f"{folder}/{run}", f"{folder}/calls"
     staged = V.store(S.stage_contacts(inp.contacts, inp.dial_plan, inp.jobs, inp.blocked), f"{out}/staged", dynamic=False)
     pending, _ = S.split_by_status(staged)
-    call_missing(spark, pending, inp.replies, fetch, calls, run)
+    call_missing(spark, pending, inp.replies, fetch, calls, run, calls_per_step)
     known = stored_calls(spark, calls)
     chosen = V.store(with_calls(R.latest_reply_per_phone(inp.replies), R.latest_reply_per_phone(known)), f"{out}/replies", None)
     results = V.classify_stored(inp, staged, chosen, out).results

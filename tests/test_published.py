@@ -122,3 +122,19 @@ def test_small_jobs_share_files(spark, scratch):
     tables.commit(1, jobs, {"staged": tables.write("staged", rows)})
     read = tables.read("staged", "id bigint, source_id bigint")
     assert read.count() == 600 and len(read.inputFiles()) < 30
+
+
+@pytest.mark.parametrize("calls_per_step, steps", [(50, 1), (5, 4)])
+def test_a_provider_in_bulk_is_asked_in_fewer_steps(spark, scratch, calls_per_step, steps):
+    # Twenty made-up numbers and a made-up provider that knows them all.
+    pending = spark.range(20).select(F.concat(F.lit("21255501"), F.lpad(F.col("id").cast("string"), 2, "0")).alias("line"))
+    asked = []
+
+    def fetch(wanted):
+        asked.append(wanted)
+        return wanted.select(F.col("phone_key").alias("phone"), F.lit(200).alias("http_status"), F.lit("{}").alias("body"),
+                             F.current_timestamp().alias("fetched_at"))
+
+    stored = spark.createDataFrame([], "phone string, http_status int, body string")
+    lookups.call_missing(spark, pending, stored, fetch, f"{scratch}/calls", "first", calls_per_step)
+    assert len(asked) == steps and lookups.stored_calls(spark, f"{scratch}/calls").select("phone").distinct().count() == 20
