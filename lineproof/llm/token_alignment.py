@@ -6,7 +6,8 @@ inverted index: for every 64 documents and every pair that occurs in them there
 is a bitmap of the documents that hold the pair, split into planes, one for
 each binary digit of how often. Most bitmaps are empty and are not stored. The
 bits of the planes give the counts, and the counts go back to the documents
-along the same bitmaps, so links are never moved or joined one by one.
+along the same bitmaps, so links are never joined one by one, and those of
+common pairs are not moved.
 """
 
 from __future__ import annotations
@@ -14,21 +15,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineproof.llm.frames import store
+from lineproof.llm.frames import most_frequent, store
 from lineproof.llm.word_pieces import ranges
 from lineproof.llm.words import pieces, text_bytes
 
 SPAN = 64  # documents under one bitmap, the bits of a long
+COMMON_PAIRS = 500_000  # pairs whose counts every task holds; 8 MB
 SPACE_MARK = "▁"
 INDEX_SCHEMA = ("span bigint, place int, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
                 "a int, b int, planes array<bigint>")
@@ -226,20 +228,58 @@ def score_documents(postings: DataFrame, counts: DataFrame) -> DataFrame:
     """span, place, n_best and count_sum of every document with links, from the counts of its pairs.
 
     n_best: its links whose pair is the best of its ``b``; count_sum: the counts of all its links added up.
+    The counts of the ``COMMON_PAIRS`` with most links are sent to every task, which scores their bitmaps
+    where they lie. Only bitmaps of other pairs are moved, to be joined to their counts.
     """
-    def spread(key: tuple, table: pa.Table) -> pa.Table:
-        links, best = table["links"].to_numpy(), table["best"].to_numpy(zero_copy_only=False)
-        lists = table["planes"].combine_chunks()
-        size = lists.value_lengths().to_numpy()
-        row, plane = np.repeat(np.arange(len(size)), size), ranges(np.zeros(len(size), np.int64), size)
-        words = lists.flatten().to_numpy().view(np.uint64)
-        n_best, count_sum = np.zeros(SPAN, np.int64), np.zeros(SPAN, np.int64)
-        for place in range(SPAN):
-            times = (words >> np.uint64(place) & np.uint64(1)).astype(np.int64) << plane
-            count_sum[place], n_best[place] = times @ links[row], times @ best[row].astype(np.int64)
-        some = np.flatnonzero(count_sum)
-        return pa.table({"span": np.full(len(some), key[0].as_py()), "place": some.astype(np.int32),
-                         "n_best": n_best[some], "count_sum": count_sum[some]})
-
-    return (postings.join(counts.select("a", "b", "links", "best"), ["a", "b"]).select("span", "planes", "links", "best")
-            .groupBy("span").applyInArrow(spread, SCORE_SCHEMA))
+    keyed = counts.select(_pair_key().alias("pair"), (F.col("links") * 2 + F.col("best").cast("bigint")).alias("n"))
+    pairs, values = most_frequent(keyed, "pair", COMMON_PAIRS)
+    known = postings.sparkSession.sparkContext.broadcast((pairs, values))
+
+    def lookup(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows have a common pair, and where it stands among those."""
+        pairs, wanted = known.value[0], batch.column("pair").to_numpy().view(np.uint64)
+        index = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+        return pairs[index] == wanted, index
+
+    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, index = lookup(batch)
+            value = known.value[1][index[found]]
+            yield _scores(batch.filter(pa.array(found)), value >> 1, value & 1)
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~lookup(batch)[0])) if len(known.value[0]) else batch
+
+    def score_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _scores(batch, batch.column("links").to_numpy(), batch.column("best").to_numpy(zero_copy_only=False).astype(np.int64))
+
+    held = postings.select("span", _pair_key().alias("pair"), "planes")
+    parts = [held.mapInArrow(score_common, SCORE_SCHEMA)] if len(pairs) else []
+    if not parts or keyed.count() > len(pairs):
+        rest = held.mapInArrow(others, held.schema).join(counts.select(_pair_key().alias("pair"), "links", "best"), "pair")
+        parts.append(rest.select("span", "planes", "links", "best").mapInArrow(score_joined, SCORE_SCHEMA))
+    return (reduce(DataFrame.unionAll, parts).groupBy("span", "place")
+            .agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
+
+
+def _pair_key() -> Column:
+    return F.shiftleft(F.col("a").cast("bigint"), 32).bitwiseOR(F.col("b").cast("bigint"))
+
+
+def _scores(held: pa.RecordBatch, links: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
+    """What the bitmaps of some pairs, with the counts of each, add to the scores of their documents."""
+    lists = held.column("planes")
+    size = lists.value_lengths().to_numpy()
+    row, plane = np.repeat(np.arange(len(size)), size), ranges(np.zeros(len(size), np.int64), size)
+    words, span = lists.flatten().to_numpy().view(np.uint64), held.column("span").to_numpy()[row]
+    begins = np.flatnonzero(np.diff(span, prepend=-1))
+    n_best, count_sum = np.zeros((2, len(begins), SPAN), np.int64)
+    for place in range(SPAN if len(begins) else 0):
+        times = (words >> np.uint64(place) & np.uint64(1)).astype(np.int64) << plane
+        n_best[:, place] = np.add.reduceat(times * best[row], begins)
+        count_sum[:, place] = np.add.reduceat(times * links[row], begins)
+    run, place = np.nonzero(count_sum)
+    return pa.RecordBatch.from_arrays([pa.array(span[begins][run]), pa.array(place.astype(np.int32)), pa.array(n_best[run, place]),
+                                       pa.array(count_sum[run, place])], ["span", "place", "n_best", "count_sum"])

@@ -14,6 +14,7 @@ import duckdb
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 from lineproof.llm import conversations, queries, token_alignment, vector_search
 from lineproof.llm.frames import store
@@ -104,6 +105,20 @@ def test_pair_counts_split_by_document(spark):
     assert most.links == sum(i % 9 for i in range(200)) and most.documents == sum(i % 9 > 0 for i in range(200)) and most.best
 
 
+@pytest.mark.parametrize("common", [0, 5, 1000])
+def test_documents_are_scored_alike_however_many_pairs_are_common(spark, monkeypatch, common):
+    monkeypatch.setattr(token_alignment, "COMMON_PAIRS", common)
+    docs = spark.createDataFrame([(i, "the end of unusual words " * (i % 9) + "x" * (i % 4)) for i in range(200)], "doc_id bigint, text string")
+    found = token_alignment.align_tokenizers(docs, BYTES, PIECES)
+    counts = token_alignment.pair_counts(found.postings)
+    scores = token_alignment.score_documents(found.postings, counts)
+    total = counts.agg(F.sum(F.col("links") * F.col("links")), F.sum(F.when(F.col("best"), F.col("links")))).first()
+    assert tuple(scores.agg(F.sum("count_sum"), F.sum("n_best")).first()) == tuple(total)
+    assert scores.count() == found.documents.where("n_links > 0").count()
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert ("Join" in plan) == (common < 1000)  # with all pairs common, no bitmap is moved
+
+
 def _nearest(vectors: list[tuple], k: int) -> list[tuple]:
     whole = [(i, [math.floor(64 * x) for x in v]) for i, v in vectors
              if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
