@@ -10,7 +10,8 @@ Documents are linked into groups, so not every pair needs a look. Every bucket
 of a band names a hub, and each document is compared only with the hubs that
 most of its buckets name. That joins large groups in a few rounds. Documents that it
 leaves in a bucket with other groups are joined exactly: two sets this similar
-must share one of their rarest shingles, so only those that do are compared.
+must share one of their rarest shingles, so only those that do are compared,
+and of those only the pairs whose parities leave room for the similarity.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ REGISTERS, BAND = 64, 4
 MANTISSA_BITS = 10
 NEAREST = 2  # hubs that a document is compared with, in each round
 WORTHWHILE = 0.2  # share of compared pairs that must be linked for another round
+PARITY_WORDS = 16  # of 64 bits each, in the parities of a set
 FREQUENT_SHINGLES = 200_000  # whose counts order the shingles in the exact step; all others count as rare
 SKETCH = "n_shingles bigint, vertex bigint, registers binary, bands array<bigint>"
 
@@ -75,6 +77,21 @@ def sketches(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return rows
 
 
+def parities(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One row of bits for each set: every shingle turns one of them over.
+
+    What two sets have in common turns the same bits over in both, so their
+    rows differ in no more bits than there are shingles in only one of them.
+    """
+    place = shingles >> np.uint64(64 - (PARITY_WORDS * 64).bit_length() + 1)
+    rows = np.empty((len(starts) - 1, PARITY_WORDS), np.uint64)
+    for k in range(PARITY_WORDS):
+        bits = np.where(place >> np.uint64(6) == k, np.uint64(1) << (place & np.uint64(63)), np.uint64(0))
+        before = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
+        rows[:, k] = before[starts[1:]] ^ before[starts[:-1]]
+    return rows
+
+
 def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """How likely a register of two disjoint sets of these sizes agrees.
 
@@ -195,7 +212,10 @@ def group_near_copies(docs: DataFrame, rule: Matching = Matching()) -> DataFrame
         if exact:
             groups = store(connected_components(links.union(groups)), "near-groups")
             left = texts.join(_open_buckets(buckets, groups).select("vertex").distinct(), "vertex")
-            likely = likely_pairs(_all_open_pairs(_open_buckets(rare_shingles(left, rule), groups), rule), sets, rule)
+            rare = store(rare_shingles(left, rule), "rare-shingles")
+            members = rare.select("vertex", F.posexplode("rarest").alias("place", "bucket"))
+            rest = store(_open_buckets(members, groups).join(rare.drop("rarest"), "vertex"), "open-texts")
+            likely = likely_pairs(_all_open_pairs(rest, rule), sets, rule)
             links = confirmed_links(store(likely, "likely-pairs"), texts, rule)
         groups = store(connected_components(links.union(groups)), "near-groups")  # a group is a link of each member
         turn += 1
@@ -212,7 +232,7 @@ def group_near_copies(docs: DataFrame, rule: Matching = Matching()) -> DataFrame
 
 
 def rare_shingles(texts: DataFrame, rule: Matching) -> DataFrame:
-    """vertex, n_shingles, bucket and place: the rarest shingles of each text, in order; similar enough texts share one."""
+    """vertex, n_shingles, parities and the rarest shingles of each text, in order; similar enough texts share one of these."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             shingles, n = np.unique(shingle_sets(batch.column(0), rule.shingle_words)[0], return_counts=True)
@@ -232,11 +252,12 @@ def rare_shingles(texts: DataFrame, rule: Matching) -> DataFrame:
         order = np.lexsort((shingles, frequency, text))
         prefix = size - -(-size * rule.percent // 100) + 1
         chosen = order[np.arange(len(order)) - starts[text] < prefix[text]]
-        return [pa.array(size), pa.ListArray.from_arrays(np.append(0, np.cumsum(prefix)).astype(np.int32),
-                                                         shingles[chosen].view(np.int64))]
+        bits = parities(shingles, starts).view(np.int64)
+        return [pa.array(size), pa.ListArray.from_arrays(np.arange(len(bits) + 1, dtype=np.int32) * PARITY_WORDS, bits.ravel()),
+                pa.ListArray.from_arrays(np.append(0, np.cumsum(prefix)).astype(np.int32), shingles[chosen].view(np.int64))]
 
-    found = annotate(texts, rarest, "n_shingles bigint, rarest array<bigint>", carry=["vertex"])
-    return found.select("row.vertex", "n_shingles", F.posexplode("rarest").alias("place", "bucket"))
+    found = annotate(texts, rarest, "n_shingles bigint, parities array<bigint>, rarest array<bigint>", carry=["vertex"])
+    return found.select("row.vertex", "n_shingles", "parities", "rarest")
 
 
 def _with_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -275,12 +296,15 @@ def _all_open_pairs(rest: DataFrame, rule: Matching) -> DataFrame:
     """Pairs in different groups that share a rare shingle early enough to be similar.
 
     What stands behind the first shared shingle bounds how much two sets have
-    in common. Members of a bucket's main group meet only the others.
+    in common, and the bits in which their parities differ how much they have
+    not. Members of a bucket's main group meet only the others.
     """
     other = rest.select("bucket", F.col("vertex").alias("b"), F.col("component").alias("other"),
-                        F.col("n_shingles").alias("m"), F.col("place").alias("other_place"))
+                        F.col("n_shingles").alias("m"), F.col("place").alias("other_place"), F.col("parities").alias("other_parities"))
     common = F.least(F.col("n_shingles") - F.col("place"), F.col("m") - F.col("other_place"))
+    apart = sum(F.bit_count(F.col("parities")[k].bitwiseXOR(F.col("other_parities")[k])) for k in range(PARITY_WORDS))
     return (rest.where("component <> main").join(other, "bucket")
             .where("component <> other AND (other = main OR component < other)")
             .where(common * (100 + rule.percent) >= (F.col("n_shingles") + F.col("m")) * rule.percent)
+            .where(apart * (100 + rule.percent) <= (F.col("n_shingles") + F.col("m")) * (100 - rule.percent))
             .select(F.least("vertex", "b").alias("a"), F.greatest("vertex", "b").alias("b")).distinct())

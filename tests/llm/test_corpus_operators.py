@@ -125,6 +125,20 @@ def test_near_copies(docs, none, size):
     assert near_copies.group_near_copies(none).count() == 0
 
 
+def test_texts_of_one_family_below_the_similarity_are_not_paired(spark):
+    draw = np.random.default_rng(5)
+    family = [[f"w{k}" for k in range(120)] for _ in range(60)]  # made-up texts, each with words of its own in 12 places
+    for i, words in enumerate(family):
+        for k in draw.choice(np.arange(3, 120), 12, replace=False):
+            words[k] = f"x{i}-{k}"
+    family[1] = [*family[0][:-1], "end"]
+    rule = near_copies.Matching(1, 80)
+    texts = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(family)], "vertex bigint, text string")
+    rare = near_copies.rare_shingles(texts, rule)
+    rest = rare.selectExpr("vertex", "n_shingles", "parities", "vertex AS component", "0L AS main", "posexplode(rarest) AS (place, bucket)")
+    assert [tuple(r) for r in near_copies._all_open_pairs(rest, rule).collect()] == [(0, 1)]
+
+
 def test_similarity_estimate_is_unbiased():
     draw = np.random.default_rng(2)
     errors = []
