@@ -122,10 +122,12 @@ def align(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     Both cut the same bytes, so each stretch between neighbouring ends of
     either lies in one token of each and is one link. Ends of both close a group.
     """
-    links = np.union1d(a.end, b.end)
-    both = np.intersect1d(a.end, b.end, assume_unique=True)
-    return (np.searchsorted(a.end, links), np.searchsorted(b.end, links),
-            np.searchsorted(both, a.end), np.searchsorted(both, b.end))
+    cuts = np.zeros((2, max(a.end.max(initial=0), b.end.max(initial=0)) + 1), bool)
+    cuts[0, a.end] = cuts[1, b.end] = True
+    links, both = np.flatnonzero(cuts[0] | cuts[1]), cuts[0] & cuts[1]
+    before = lambda marks: np.cumsum(marks, dtype=np.int32) - marks
+    groups = before(both)
+    return before(cuts[0])[links], before(cuts[1])[links], groups[a.end], groups[b.end]
 
 
 def spell_groups(a: Tokens, b: Tokens, group_a: np.ndarray, group_b: np.ndarray) -> pa.Array:
@@ -138,11 +140,13 @@ def spell_groups(a: Tokens, b: Tokens, group_a: np.ndarray, group_b: np.ndarray)
     after = np.where(last, np.where(side == 0, ord("|"), ord(";")), ord(",")).astype(np.uint8)
     first = a.first + b.first  # of each text, among the tokens of both
     after[first[1:][np.diff(first) > 0] - 1] = 0  # no mark at the end of a text
-    width = len(str(int(ids.max(initial=0))))
-    digits = np.zeros((len(ids), width + 1), np.uint8)
+    numbers = np.arange(ids.max(initial=0) + 1)
+    width = len(str(len(numbers) - 1))
+    spelt = np.zeros((len(numbers), width + 1), np.uint8)
     for k in range(width):
         power = 10**k
-        digits[:, width - 1 - k] = np.where((ids >= power) | (k == 0), ids // power % 10 + ord("0"), 0)
+        spelt[:, width - 1 - k] = np.where((numbers >= power) | (k == 0), numbers // power % 10 + ord("0"), 0)
+    digits = spelt[ids]
     digits[:, width] = after
     used = digits > 0
     ends = np.concatenate([[0], np.cumsum(used.sum(1))])[first]
