@@ -58,17 +58,23 @@ def correct_company_ids(residual: DataFrame, firms: DataFrame, aliases: DataFram
             .select("row_no", "co_id", F.coalesce("_known", F.lit(False)).alias("known_id"), "firm_id", "owner_name"))
 
 
-def find_replacement_numbers(contacts: DataFrame, classified: DataFrame, firms: DataFrame) -> DataFrame:
+def firm_people(contacts: DataFrame, firms: DataFrame) -> DataFrame:
+    """The distinct ``(firm_id, first_name, last_name)`` of contacts of known firms, in lower case; a name may be missing."""
+    named = standardize_names(contacts.select(clean_company_id(F.col("co_id")).alias("co_id"), "full_name"))
+    return with_firm(named, firms).select("firm_id", F.lower("first_name").alias("first_name"), F.lower("last_name").alias("last_name")).distinct()
+
+
+def find_replacement_numbers(people: DataFrame, classified: DataFrame, firms: DataFrame) -> DataFrame:
     """Numbers in a firm's lists that sound like those of its people who have no verified number.
 
+    ``people`` are the stored ``firm_people``: were they not stored, Spark would
+    take conditions on names and their sounds down to every contact row.
     ``classified`` are the cascade's rows with their phonetic keys. Each
     number of a firm is offered under the names of its owner and first
     associate; toll-free lines and lines without an owner are left out.
     """
     person = ["firm_id", "first_name", "last_name"]
-    named = standardize_names(contacts.select(clean_company_id(F.col("co_id")).alias("co_id"), "full_name"))
-    people = (with_firm(named.where("first_name IS NOT NULL AND last_name IS NOT NULL"), firms)
-              .select("firm_id", F.lower("first_name").alias("first_name"), F.lower("last_name").alias("last_name")).distinct()
+    people = (people.where("first_name IS NOT NULL AND last_name IS NOT NULL")
               .join(best_phone_per_contact(classified, firms).select(*person), person, "left_anti"))
     sound = F.concat_ws(" ", "firm_id", "k_first", "k_last").alias("_sound")
     known_sound = "k_first IS NOT NULL AND k_last IS NOT NULL"

@@ -131,3 +131,10 @@ def test_owner_changes_within_and_across_days(spark):
               .withColumns({"k_first": F.lit(None).cast("string"), "k_last": F.lit(None).cast("string")}))
     assert sorted((r.reply_id, r.old_owner, r.new_owner) for r in O.owner_changes(owners).collect()) == [
         (3, "ANN  LEE.", "Bo Roe"), (4, "Bo Roe", "Ann Lee")]
+
+
+def test_names_are_compared_once_per_person_and_not_per_contact(spark):
+    # Contacts and a firm made up for the test: one person listed twice, and one row without a name.
+    contacts = spark.createDataFrame([("7", "Ann Lee"), ("7.0", "ANN LEE"), ("7", None), ("8", "Bo Lee")], "co_id string, full_name string")
+    firms = spark.createDataFrame([(7, "Made-up Firm")], "firm_id long, name string")
+    assert sorted(tuple(r) for r in O.firm_people(contacts, firms).where("first_name IS NOT NULL").collect()) == [(7, "ann", "lee")]
