@@ -57,7 +57,7 @@ def verify_open_jobs(tables: JobTables, inp: V.Inputs, run: int, jobs: DataFrame
             if step == "errors":
                 rows = E.error_ledger(pending, chosen, inp.jobs)
             else:
-                enriched = V.store(E.enrich(pending, chosen, inp.jobs), f"{work}/enriched", None)
+                enriched = V.store_compared(E.enrich(pending, chosen, inp.jobs), f"{work}/enriched")
                 rows = RS.finalize_results(V.analysis_rows(M.match_cascade(enriched, inp.firms, inp.aliases)), inp.statuses)
         tables.commit(run, todo, {step: tables.write(step, rows)})
         if on_step:
